@@ -140,7 +140,7 @@ def profile_columns(accepted: dict[str, DataFrame]) -> DataFrame:
         pairs = df.select(
             F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), _text_of(df, c, F.col(c)).alias("value")) for c in cols])).alias("p")
         ).select("p.*").filter(F.col("value").isNotNull())
-        distinct = pairs.groupBy("column_name", "value").agg().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
+        distinct = pairs.groupBy("column_name", "value").count().groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
         frames.append(
             rows.join(distinct, "column_name", "left").select(
                 F.lit(dataset).alias("dataset"), "column_name", "n_rows", "n_null",

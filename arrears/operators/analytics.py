@@ -140,7 +140,7 @@ def delinquency_by_amount(settled: DataFrame) -> DataFrame:
     a = F.col("amount").cast("double")
     tiered = settled.withColumn("tier", amount_tier(F.col("amount")))
     sets = tiered.groupingSets([["currency", "tier"], ["currency"]], "currency", "tier").agg(
-        F.grouping_id("tier").alias("_g"),
+        F.grouping("tier").alias("_g"),
         F.count(F.lit(1)).alias("n_transactions"),
         F.count_if("has_violation").alias("n_violating"),
         F.try_divide(F.covar_samp(a, v), F.stddev_samp(a) * F.stddev_samp(v)).alias("_corr"),
@@ -183,7 +183,7 @@ def delinquency_cube(settled: DataFrame) -> DataFrame:
         sets.append(["currency"] + [d for bit, d in zip((4, 2, 1), dims) if not mask & bit])
     rows = settled.withColumn("due_month", month_start(F.col("due_date")))
     agg = rows.groupingSets(sets, "currency", *dims).agg(
-        F.grouping_id(*dims).alias("rollup"),
+        (F.grouping("due_month") * 4 + F.grouping("product_category") * 2 + F.grouping("channel")).alias("rollup"),
         F.count(F.lit(1)).alias("n_transactions"),
         F.count_if("has_violation").alias("n_violating"),
         F.sum(F.when(F.col("balance") > 0, F.col("balance")).otherwise(F.lit(0))).cast(MONEY).alias("open_balance"),

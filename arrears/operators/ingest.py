@@ -13,6 +13,7 @@ the quarantine.  Every feed row ends in exactly one of four states:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -246,19 +247,33 @@ def row_accounting(typed: DataFrame, bodies: DataFrame, dataset: str) -> DataFra
     )
 
 
+Stage = Callable[[DataFrame, str], DataFrame]
+
+
+def no_stage(df: DataFrame, name: str) -> DataFrame:
+    return df
+
+
 class Ingested:
-    """Lazily built ingest results of both feeds."""
+    """Lazily built ingest results of both feeds.
+
+    ``stage`` is applied to the large intermediate tables (parsed feeds and
+    typed versions); a job passes one that writes them to shared storage and
+    reads them back, so later steps start from compact Parquet and a lost
+    executor never replays the JSON parsing.
+    """
 
-    def __init__(self, feeds: Feeds):
+    def __init__(self, feeds: Feeds, stage: Stage = no_stage):
         self.feeds = feeds
+        self.stage = stage
 
     @cached_property
     def parsed_transactions(self) -> DataFrame:
-        return parse_feed(self.feeds.transaction_feed, self.feeds.feed_files, "transactions")
+        return self.stage(parse_feed(self.feeds.transaction_feed, self.feeds.feed_files, "transactions"), "parsed_transactions")
 
     @cached_property
     def parsed_payments(self) -> DataFrame:
-        return parse_feed(self.feeds.payment_feed, self.feeds.feed_files, "payments")
+        return self.stage(parse_feed(self.feeds.payment_feed, self.feeds.feed_files, "payments"), "parsed_payments")
 
     def parsed(self, dataset: str) -> DataFrame:
         return self.parsed_transactions if dataset == "transactions" else self.parsed_payments
@@ -273,12 +288,12 @@ class Ingested:
 
     @cached_property
     def typed_transactions(self) -> DataFrame:
-        return type_transactions(latest_versions(self.transaction_bodies))
+        return self.stage(type_transactions(latest_versions(self.transaction_bodies)), "typed_transactions")
 
     @cached_property
     def typed_payments(self) -> DataFrame:
         lookup = transaction_lookup(self.typed_transactions)
-        return type_payments(latest_versions(self.payment_bodies), lookup)
+        return self.stage(type_payments(latest_versions(self.payment_bodies), lookup), "typed_payments")
 
     @cached_property
     def transactions(self) -> DataFrame:
@@ -320,5 +335,5 @@ class Ingested:
         )
 
 
-def ingest(feeds: Feeds) -> Ingested:
-    return Ingested(feeds)
+def ingest(feeds: Feeds, stage: Stage = no_stage) -> Ingested:
+    return Ingested(feeds, stage)

@@ -28,8 +28,8 @@ FEATURES = ("n_transactions", "n_open", "n_late", "n_partial", "max_days_late",
 def delinquency_features(ingested: Ingested, cutoff: dt.date, rules: Rules = Rules()) -> DataFrame:
     """Per-customer features at ``cutoff`` labelled with delinquency six months later."""
     label_date = _add_months(cutoff, 6)
-    at_cutoff = Reconciled(ingested, cutoff, rules)
-    later = Reconciled(ingested, label_date, rules).customers.select("customer_id", F.col("inadimplente").alias("_label"))
+    at_cutoff = Reconciled.of(ingested, cutoff, rules)
+    later = Reconciled.of(ingested, label_date, rules).customers.select("customer_id", F.col("inadimplente").alias("_label"))
     current = at_cutoff.customers.filter(~F.col("inadimplente")).select("customer_id")
     feats = at_cutoff.settled.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_transactions"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from arrears.config import DEFAULT_AS_OF, Rules
 from arrears.operators import rules as R
-from arrears.operators.ingest import Ingested
+from arrears.operators.ingest import Ingested, Stage, no_stage
 from arrears.operators.settlement import (
     EVENT_COLUMNS,
     SETTLEMENT_COLUMNS,
@@ -24,15 +24,36 @@ from arrears.operators.settlement import (
 class Reconciled:
     """Settlements, delay events and customer classes at ``as_of``."""
 
-    def __init__(self, ingested: Ingested, as_of: dt.date | str = DEFAULT_AS_OF, rules: Rules = Rules()):
-        self.ingested = ingested
+    def __init__(
+        self,
+        transactions: DataFrame,
+        payments: DataFrame,
+        incomplete_evidence: DataFrame,
+        as_of: dt.date | str = DEFAULT_AS_OF,
+        rules: Rules = Rules(),
+        ledger: DataFrame | None = None,
+        stage: Stage = no_stage,
+    ):
+        self.transactions = transactions
+        self.payments = payments
+        self.incomplete_evidence = incomplete_evidence
         self.as_of = as_of
         self.rules = rules
+        self._ledger = ledger
+        self.stage = stage
+
+    @classmethod
+    def of(cls, ingested: Ingested, as_of: dt.date | str = DEFAULT_AS_OF, rules: Rules = Rules()) -> "Reconciled":
+        return cls(
+            ingested.transactions, ingested.payments, ingested.incomplete_evidence, as_of, rules, stage=ingested.stage
+        )
 
     @cached_property
     def ledger(self) -> DataFrame:
-        i = self.ingested
-        return build_ledger(i.transactions, i.payments, i.incomplete_evidence, self.as_of, self.rules)
+        if self._ledger is not None:
+            return self._ledger
+        ledger = build_ledger(self.transactions, self.payments, self.incomplete_evidence, self.as_of, self.rules)
+        return self.stage(ledger, f"ledger_{self.as_of}")
 
     @cached_property
     def settled(self) -> DataFrame:

@@ -2,26 +2,71 @@
 
 Every function takes ``(spark, root)`` where ``root`` holds the Parquet tables
 ``transaction_feed``, ``payment_feed``, ``feed_files`` and ``access_policy``.
-Evaluation dates default to 2024-12-31.
+Evaluation dates default to 2024-12-31.  Within one session the parsed and
+ingested tables of a folder are built once and shared by every job that
+needs them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.config import DEFAULT_AS_OF
+from arrears.operators import accepted as A
+from arrears.operators import analytics as AN
+from arrears.operators import checks as C
+from arrears.operators import governance as G
+from arrears.operators import history as H
+from arrears.operators import ml as ML
+from arrears.operators import quality as Q
 from arrears.operators.ingest import Ingested, ingest
 from arrears.operators.reconcile import Reconciled
-from arrears.sources.feeds import load_feeds
+from arrears.operators.versions import VersionStore, files_in_arrival_order, merge_all
+from arrears.plans import pipeline as P
+from arrears.plans.history import HistoryTable
+from arrears.plans.storage import ParquetStage, new_run_folder
+from arrears.session import apply_runtime_conf
+from arrears.sources.feeds import load_access_policy, load_feeds
+
+_SESSIONS: dict[tuple[int, str], Ingested] = {}
+_RECONCILED: dict[tuple[int, str, str], Reconciled] = {}
+
+# Secrets come from the session configuration; the defaults only serve local trials.
+TOKEN_SECRET_CONF = "arrears.tokenSecret"
+DEFAULT_TOKEN_SECRET = "local-trial-secret"
 
 
 def ingested(spark: SparkSession, root: str) -> Ingested:
-    return ingest(load_feeds(spark, root))
+    """The ingest of one folder, staged once per session under the shared work folder."""
+    apply_runtime_conf(spark)
+    key = (id(spark), os.path.abspath(root))
+    if key not in _SESSIONS:
+        stage = ParquetStage(spark, new_run_folder(spark, "staged"))
+        _SESSIONS[key] = ingest(load_feeds(spark, root), stage)
+    return _SESSIONS[key]
+
+
+def reconciled(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> Reconciled:
+    key = (id(spark), os.path.abspath(root), str(as_of))
+    if key not in _RECONCILED:
+        _RECONCILED[key] = Reconciled.of(ingested(spark, root), as_of)
+    return _RECONCILED[key]
 
 
-def reconciled(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> Reconciled:
-    return Reconciled(ingested(spark, root), as_of)
+def _parsed_both(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    i = ingested(spark, root)
+    return {"transactions": i.parsed_transactions, "payments": i.parsed_payments}
+
+
+def token_secret(spark: SparkSession) -> str:
+    return spark.conf.get(TOKEN_SECRET_CONF, DEFAULT_TOKEN_SECRET)
+
+
+# -- ingest -------------------------------------------------------------------------
 
 
 def ingest_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -36,6 +81,160 @@ def quarantine_records(spark: SparkSession, root: str) -> DataFrame:
     return ingested(spark, root).quarantine
 
 
+def land_raw_records(spark: SparkSession, root: str) -> DataFrame:
+    f = load_feeds(spark, root)
+    return Q.land_raw(f.transaction_feed, f.feed_files, "transactions").unionByName(
+        Q.land_raw(f.payment_feed, f.feed_files, "payments")
+    )
+
+
+def file_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return Q.file_completeness(_parsed_both(spark, root), load_feeds(spark, root).feed_files)
+
+
+def merge_transaction_versions(spark: SparkSession, root: str) -> DataFrame:
+    return _merge_versions(spark, root, "transactions").withColumnRenamed("record_id", "transaction_id").drop("first_status")
+
+
+def merge_payment_versions(spark: SparkSession, root: str) -> DataFrame:
+    return _merge_versions(spark, root, "payments").withColumnRenamed("record_id", "payment_id").drop("first_arrived_at")
+
+
+def _merge_versions(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    store = VersionStore(spark, new_run_folder(spark, f"versions-{dataset}"), dataset)
+    files = files_in_arrival_order(load_feeds(spark, root).feed_files, dataset)
+    return merge_all(store, ingested(spark, root).parsed(dataset), files)
+
+
+# -- per-record checks ----------------------------------------------------------------
+
+
+def flatten_metadata(spark: SparkSession, root: str) -> DataFrame:
+    return C.flatten_metadata(ingested(spark, root).parsed_transactions)
+
+
+def coerce_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return C.coerce_amounts(_parsed_both(spark, root))
+
+
+def parse_dates(spark: SparkSession, root: str) -> DataFrame:
+    return C.parse_dates(_parsed_both(spark, root))
+
+
+def repair_dates(spark: SparkSession, root: str) -> DataFrame:
+    return C.repair_dates(ingested(spark, root).parsed_transactions)
+
+
+def check_amounts(spark: SparkSession, root: str) -> DataFrame:
+    return C.check_amounts(_parsed_both(spark, root))
+
+
+def missing_fields(spark: SparkSession, root: str) -> DataFrame:
+    return C.missing_fields(_parsed_both(spark, root))
+
+
+def clean_currency(spark: SparkSession, root: str) -> DataFrame:
+    return C.clean_currency(_parsed_both(spark, root))
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    return C.check_domains(_parsed_both(spark, root))
+
+
+def payment_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return A.payment_consistency(ingested(spark, root).typed_payments)
+
+
+# -- raw-layer statistics --------------------------------------------------------------
+
+
+def paid_transaction_ids(spark: SparkSession, root: str) -> DataFrame:
+    return Q.paid_transaction_ids(ingested(spark, root).parsed_payments)
+
+
+def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
+    i = ingested(spark, root)
+    return Q.dataset_summary(i.parsed_transactions, i.parsed_payments)
+
+
+def apparent_delinquency_rate(spark: SparkSession, root: str) -> DataFrame:
+    i = ingested(spark, root)
+    return Q.apparent_delinquency_rate(i.parsed_transactions, i.parsed_payments)
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return Q.duplicate_keys(_parsed_both(spark, root))
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    i = ingested(spark, root)
+    return Q.quality_report(i.quarantine, i.parsed_transactions, i.parsed_payments)
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return Q.late_arrival_report(_parsed_both(spark, root))
+
+
+def resent_files(spark: SparkSession, root: str) -> DataFrame:
+    return Q.resent_files(_parsed_both(spark, root))
+
+
+# -- accepted tables ----------------------------------------------------------------------
+
+
+def payable_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return A.payable_transactions(ingested(spark, root).transactions)
+
+
+def unpaid_transactions(spark: SparkSession, root: str) -> DataFrame:
+    i = ingested(spark, root)
+    return A.unpaid_transactions(i.transactions, i.payments)
+
+
+def inherit_parent_fields(spark: SparkSession, root: str) -> DataFrame:
+    return A.inherit_parent_fields(ingested(spark, root).typed_payments)
+
+
+def due_date_from_terms(spark: SparkSession, root: str) -> DataFrame:
+    return A.due_date_from_terms(ingested(spark, root).transactions)
+
+
+def amount_tiers(spark: SparkSession, root: str) -> DataFrame:
+    return A.amount_tiers(ingested(spark, root).transactions)
+
+
+def installment_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return A.installment_numbers(ingested(spark, root).payments)
+
+
+def top_customers(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
+    return A.top_customers(ingested(spark, root).transactions, k)
+
+
+def distribution_check(spark: SparkSession, root: str) -> DataFrame:
+    return A.distribution_check(spark, ingested(spark, root).transactions)
+
+
+def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    i = ingested(spark, root)
+    return A.profile_columns({"transactions": i.transactions, "payments": i.payments})
+
+
+def processor_fees(spark: SparkSession, root: str) -> DataFrame:
+    return A.processor_fees(ingested(spark, root).payments)
+
+
+def daily_collections(spark: SparkSession, root: str) -> DataFrame:
+    return A.daily_collections(ingested(spark, root).payments)
+
+
+def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_distinct_customers(ingested(spark, root).payments)
+
+
+# -- reconciliation and classification ---------------------------------------------------
+
+
 def settle_transactions(spark: SparkSession, root: str) -> DataFrame:
     return reconciled(spark, root).settlements
 
@@ -68,3 +267,170 @@ def running_balance(spark: SparkSession, root: str) -> DataFrame:
     return reconciled(spark, root).running.select(
         "transaction_id", "payment_id", "seq", "payment_date", "amount_paid", "cumulative_paid", "applied", "remaining"
     )
+
+
+def installment_gaps(spark: SparkSession, root: str) -> DataFrame:
+    i = ingested(spark, root)
+    return AN.installment_gaps(i.payments, i.transactions)
+
+
+def customer_behavior(spark: SparkSession, root: str) -> DataFrame:
+    return AN.customer_behavior(reconciled(spark, root).settled)
+
+
+def payment_scenarios(spark: SparkSession, root: str) -> DataFrame:
+    return AN.payment_scenarios(reconciled(spark, root).settled)
+
+
+def delay_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return AN.delay_distribution(reconciled(spark, root).events)
+
+
+def delay_buckets(spark: SparkSession, root: str) -> DataFrame:
+    return AN.delay_buckets(reconciled(spark, root).events)
+
+
+def overpayments(spark: SparkSession, root: str) -> DataFrame:
+    return AN.overpayments(reconciled(spark, root).settled)
+
+
+def partial_payment_impact(spark: SparkSession, root: str) -> DataFrame:
+    return AN.partial_payment_impact(reconciled(spark, root).settled)
+
+
+def early_payment_risk(spark: SparkSession, root: str) -> DataFrame:
+    r = reconciled(spark, root)
+    return AN.early_payment_risk(r.settled, r.customers)
+
+
+def delinquency_by_method(spark: SparkSession, root: str) -> DataFrame:
+    r = reconciled(spark, root)
+    return AN.delinquency_by_method(r.settled, r.running)
+
+
+def delinquency_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return AN.delinquency_by_category(reconciled(spark, root).settled)
+
+
+def delinquency_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    return AN.delinquency_by_channel(reconciled(spark, root).settled)
+
+
+def delinquency_by_amount(spark: SparkSession, root: str) -> DataFrame:
+    return AN.delinquency_by_amount(reconciled(spark, root).settled)
+
+
+def delinquency_by_sales_rep(spark: SparkSession, root: str) -> DataFrame:
+    return AN.delinquency_by_sales_rep(reconciled(spark, root).settled)
+
+
+def delinquency_score(spark: SparkSession, root: str) -> DataFrame:
+    return AN.delinquency_score(reconciled(spark, root).settled)
+
+
+def customer_ltv(spark: SparkSession, root: str) -> DataFrame:
+    return AN.customer_ltv(reconciled(spark, root).running)
+
+
+def delinquency_cube(spark: SparkSession, root: str) -> DataFrame:
+    return AN.delinquency_cube(reconciled(spark, root).settled)
+
+
+def aging_report(spark: SparkSession, root: str) -> DataFrame:
+    return AN.aging_report(reconciled(spark, root).settled, DEFAULT_AS_OF)
+
+
+def cohort_delinquency(spark: SparkSession, root: str) -> DataFrame:
+    return AN.cohort_delinquency(reconciled(spark, root).customers_with_anchor)
+
+
+def customer_statement(spark: SparkSession, root: str) -> DataFrame:
+    return AN.customer_statement(reconciled(spark, root).settled)
+
+
+def days_late_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return AN.days_late_quantiles(reconciled(spark, root).running)
+
+
+# -- several evaluation dates ------------------------------------------------------------------
+
+
+def monthly_delinquency_trend(spark: SparkSession, root: str) -> DataFrame:
+    return H.delinquency_trend(H.classify_at(ingested(spark, root), H.month_ends(2024)))
+
+
+def delinquency_history(spark: SparkSession, root: str) -> DataFrame:
+    table = HistoryTable(spark, new_run_folder(spark, "delinquency-history"))
+    i = ingested(spark, root)
+    for d in H.month_ends(2024):
+        table.upsert(d, Reconciled.of(i, d).customers)
+    return table.read()
+
+
+def roll_rates(spark: SparkSession, root: str) -> DataFrame:
+    return H.roll_rates(H.classify_at(ingested(spark, root), H.month_ends(2024)))
+
+
+def delinquency_changes(
+    spark: SparkSession, root: str, before: dt.date = dt.date(2024, 9, 30), after: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    return H.delinquency_changes(reconciled(spark, root, before).customers, reconciled(spark, root, after).customers)
+
+
+def delinquency_features(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    return ML.delinquency_features(ingested(spark, root), cutoff)
+
+
+def predict_delinquency(spark: SparkSession, root: str) -> DataFrame:
+    features = delinquency_features(spark, root)
+    model = ML.train_model(features)
+    model.write().overwrite().save(new_run_folder(spark, "delinquency-model"))
+    return ML.score(model, features)
+
+
+# -- the whole run, publishing, export ----------------------------------------------------------
+
+
+def delinquency_run(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    return P.run_pipeline(spark, root, new_run_folder(spark, "delinquency-run"), as_of)
+
+
+def publish_tables(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    P.run_pipeline(spark, root, new_run_folder(spark, "delinquency-run"), as_of)
+    return P.published_tables(spark)
+
+
+def export_json(spark: SparkSession, root: str) -> DataFrame:
+    lines = P.export_lines(ingested(spark, root))
+    out = new_run_folder(spark, "export-json")
+    P.write_json_lines(lines, out)
+    written = spark.read.text(out)
+    record_id = F.when(
+        F.col("dataset") == "transactions", F.get_json_object("value", "$.transaction_id")
+    ).otherwise(F.get_json_object("value", "$.payment_id"))
+    return written.select("dataset", record_id.alias("record_id"), F.col("value").alias("line"))
+
+
+# -- governance -------------------------------------------------------------------------------
+
+
+def column_tags(spark: SparkSession, root: str) -> DataFrame:
+    return G.column_tags(spark, load_access_policy(spark, root))
+
+
+def role_view(spark: SparkSession, root: str, role: str = "analyst") -> DataFrame:
+    return G.role_view(ingested(spark, root).payments, load_access_policy(spark, root), "payments", role, token_secret(spark))
+
+
+def pseudonymize_ids(spark: SparkSession, root: str) -> DataFrame:
+    i = ingested(spark, root)
+    return G.pseudonymize_ids(i.transactions, i.payments, token_secret(spark))
+
+
+def mask_payments(spark: SparkSession, root: str) -> DataFrame:
+    return G.mask_payments(ingested(spark, root).payments)
+
+
+def encrypt_columns(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
+    """Ciphers under ``key``; without one, a fresh random key that is never stored."""
+    return G.encrypt_columns(ingested(spark, root).payments, key or os.urandom(32))

@@ -14,7 +14,11 @@ SESSION_CONF = {
     # The jobs build wide expression trees; capturing a Python call site for
     # every column expression multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Inferring constraints over the many aliased CASE expressions of the
+    # record typing grows combinatorially; none of the plans need it.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
+RUNTIME_CONF = ("spark.sql.constraintPropagation.enabled", "spark.sql.session.timeZone")
 
 
 def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
@@ -23,6 +27,12 @@ def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
     return builder
 
 
+def apply_runtime_conf(spark: SparkSession) -> None:
+    """Set the SQL settings the jobs rely on in an already running session."""
+    for key in RUNTIME_CONF:
+        spark.conf.set(key, SESSION_CONF[key])
+
+
 def shared_checkpoint_dir(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), if set."""
     value = spark.conf.get("spark.checkpoint.dir", None)
