@@ -104,7 +104,7 @@ def type_transactions(latest: DataFrame) -> DataFrame:
             (dd0.isNull() & dd.isNotNull(), "due_date_repaired"),
             (date_form(r["transaction_date"]) == "datetime", "transaction_date_datetime"),
             (date_form(r["due_date"]) == "datetime", "due_date_datetime"),
-            (td0.isNotNull() & dd0.isNotNull() & (F.date_add(td0, F.coalesce(terms, F.lit(0))) != dd0), "due_date_disagrees_with_terms"),
+            (td0.isNotNull() & dd0.isNotNull() & terms.isNotNull() & (F.date_add(td0, terms) != dd0), "due_date_disagrees_with_terms"),
             (r["metadata"]["kind"] != "object", "metadata_missing"),
         ).alias("warnings"),
     )
@@ -234,16 +234,16 @@ def row_accounting(typed: DataFrame, bodies: DataFrame, dataset: str) -> DataFra
 
     The four counts add up to the feed's row count.
     """
-    latest = typed.agg(
-        F.count_if(F.size("reasons") == 0).alias("accepted"),
-        F.count_if(F.size("reasons") > 0).alias("quarantined"),
-        F.sum(F.col("n_versions") - 1).alias("superseded"),
+    states = typed.select(
+        F.when(F.size("reasons") == 0, F.lit("accepted")).otherwise(F.lit("quarantined")).alias("state"),
+        F.lit(1).cast("bigint").alias("n"),
+    ).unionByName(
+        typed.select(F.lit("superseded").alias("state"), (F.col("n_versions") - 1).cast("bigint").alias("n"))
+    ).unionByName(
+        bodies.select(F.lit("duplicate").alias("state"), (F.col("n_rows") - 1).cast("bigint").alias("n"))
     )
-    dupes = bodies.agg(F.sum(F.col("n_rows") - 1).alias("duplicate"))
-    wide = latest.crossJoin(dupes)
-    return wide.select(
-        F.lit(dataset).alias("dataset"),
-        F.stack(4, *[x for s in ("accepted", "quarantined", "superseded", "duplicate") for x in (F.lit(s), F.coalesce(F.col(s), F.lit(0)).cast("bigint"))]).alias("state", "n_rows"),
+    return states.groupBy("state").agg(F.sum("n").cast("bigint").alias("n_rows")).select(
+        F.lit(dataset).alias("dataset"), "state", "n_rows"
     )
 
 

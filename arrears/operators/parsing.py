@@ -22,7 +22,11 @@ from arrears.functions.records import (
 )
 from arrears.sources.feeds import with_arrival
 
-ARRIVAL = F.struct("arrived_at", "source_file", "record_no")
+
+
+def arrival():
+    """Arrival order of a feed row: file arrival time, then file name, then record number."""
+    return F.struct("arrived_at", "source_file", "record_no")
 
 
 def parse_feed(feed: DataFrame, feed_files: DataFrame, dataset: str) -> DataFrame:
@@ -68,7 +72,7 @@ def distinct_bodies(parsed: DataFrame) -> DataFrame:
     re-deliveries.
     """
     return parsed.groupBy("rec_key", "content_id").agg(
-        F.min(ARRIVAL).alias("first_arrival"),
+        F.min(arrival()).alias("first_arrival"),
         F.count(F.lit(1)).alias("n_rows"),
         F.any_value("dataset").alias("dataset"),
         F.any_value("record_id").alias("record_id"),

@@ -356,19 +356,18 @@ def days_late_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_delinquency_trend(spark: SparkSession, root: str) -> DataFrame:
-    return H.delinquency_trend(H.classify_at(ingested(spark, root), H.month_ends(2024)))
+    return H.delinquency_trend(H.classify_at(lambda d: reconciled(spark, root, d), H.month_ends(2024)))
 
 
 def delinquency_history(spark: SparkSession, root: str) -> DataFrame:
     table = HistoryTable(spark, new_run_folder(spark, "delinquency-history"))
-    i = ingested(spark, root)
     for d in H.month_ends(2024):
-        table.upsert(d, Reconciled.of(i, d).customers)
+        table.upsert(d, reconciled(spark, root, d).customers)
     return table.read()
 
 
 def roll_rates(spark: SparkSession, root: str) -> DataFrame:
-    return H.roll_rates(H.classify_at(ingested(spark, root), H.month_ends(2024)))
+    return H.roll_rates(H.classify_at(lambda d: reconciled(spark, root, d), H.month_ends(2024)))
 
 
 def delinquency_changes(
