@@ -7,6 +7,7 @@ delinquent at the cutoff are left out, since their label is largely known.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -48,8 +49,6 @@ def delinquency_features(ingested: Ingested, cutoff: dt.date, rules: Rules = Rul
 
 
 def _add_months(d: dt.date, months: int) -> dt.date:
-    import calendar
-
     y, m = divmod(d.month - 1 + months, 12)
     year, month = d.year + y, m + 1
     return dt.date(year, month, min(d.day, calendar.monthrange(year, month)[1]))

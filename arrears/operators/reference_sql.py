@@ -487,3 +487,106 @@ ORACLE_SQL = {
     "aging_report": AGING_REPORT_SQL,
     "processor_fees": PROCESSOR_FEES_SQL,
 }
+
+_FEEDS_ONLY = "WITH " + FEEDS
+
+FLATTEN_METADATA_SQL = _FEEDS_ONLY + f"""
+SELECT source_file, record_no, {_str('tid')} AS transaction_id, meta_type = 'OBJECT' AS metadata_present,
+       {_str('cat')} AS product_category, {_str('rep')} AS sales_rep, {_str('ch')} AS channel,
+       CASE WHEN disc_type IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(disc_text AS INTEGER) END AS discount_applied,
+       CASE WHEN inst_type IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(inst_text AS INTEGER) END AS installments
+FROM tx_parsed WHERE is_object"""
+
+
+def _per_dataset(select: str) -> str:
+    """The same select over both parsed feeds, with the dataset name."""
+    return (
+        f"SELECT 'transactions' AS dataset, {select} FROM tx_parsed WHERE is_object\n"
+        f"UNION ALL\nSELECT 'payments' AS dataset, {select} FROM pay_parsed WHERE is_object"
+    )
+
+
+CLEAN_CURRENCY_SQL = _FEEDS_ONLY + "\n" + _per_dataset(
+    f"source_file, record_no, {_str('cur')} AS raw_currency, nullif(upper(trim({_str('cur')})), '') AS currency, "
+    f"{_str('cur')} IS NOT NULL AND trim({_str('cur')}) = '' AS was_empty, "
+    f"CASE WHEN nullif(upper(trim({_str('cur')})), '') IS NOT NULL "
+    f"THEN nullif(upper(trim({_str('cur')})), '') IN ('BRL', 'USD', 'EUR') END AS known"
+)
+COERCE_AMOUNTS_SQL = _FEEDS_ONLY + "\n" + _per_dataset(
+    f"source_file, record_no, CASE WHEN amount_type IN {_NUM_TYPES} THEN 'number' WHEN amount_type = 'VARCHAR' THEN 'text' "
+    f"WHEN amount_type = 'NULL' THEN 'null' WHEN amount_type = 'ABSENT' THEN 'absent' ELSE 'other' END AS form, "
+    f"{_money('amount')} AS amount_value"
+)
+CHECK_AMOUNTS_SQL = _FEEDS_ONLY + f""",
+amounts AS (
+    SELECT 'transactions' AS dataset, source_file, record_no, {_str('tid')} AS record_id, amount_type, {_money('amount')} AS v
+    FROM tx_parsed WHERE is_object
+    UNION ALL
+    SELECT 'payments', source_file, record_no, {_str('pid')}, amount_type, {_money('amount')}
+    FROM pay_parsed WHERE is_object
+)
+SELECT dataset, source_file, record_no, record_id,
+       CASE WHEN amount_type = 'ABSENT' THEN 'absent' WHEN amount_type = 'NULL' THEN 'null'
+            WHEN v IS NULL THEN 'not_numeric' ELSE 'non_positive' END AS problem
+FROM amounts WHERE amount_type IN ('ABSENT', 'NULL') OR v IS NULL OR v <= 0"""
+MISSING_FIELDS_SQL = _FEEDS_ONLY + f"""
+SELECT * FROM (
+    SELECT 'transactions' AS dataset, source_file, record_no, {_flags([
+        (f"{a}_type = 'ABSENT'", f) for f, a in TX_FIELDS if "." not in f
+    ])} AS missing FROM tx_parsed WHERE is_object
+    UNION ALL
+    SELECT 'payments', source_file, record_no, {_flags([
+        (f"{a}_type = 'ABSENT'", f) for f, a in PAY_FIELDS if "." not in f
+    ])} FROM pay_parsed WHERE is_object
+) WHERE len(missing) > 0"""
+INHERIT_PARENT_FIELDS_SQL = BASE + """
+SELECT payment_id, customer_id, currency, own_customer IS NULL AS customer_inherited, own_currency IS NULL AS currency_inherited
+FROM pay_typed WHERE len(reasons) = 0"""
+PAYMENT_CONSISTENCY_SQL = BASE + """
+SELECT payment_id, transaction_id, finding FROM (
+    SELECT payment_id, transaction_id, unnest(list_filter(reasons, lambda r: r IN
+        ('orphan', 'parent_rejected', 'customer_mismatch', 'currency_mismatch', 'before_purchase'))) AS finding
+    FROM pay_typed WHERE transaction_id IS NOT NULL
+)"""
+_BUCKET = (
+    "CASE WHEN days_late <= 0 THEN 'not_late' WHEN days_late <= 15 THEN '1_15' WHEN days_late <= 30 THEN '16_30' "
+    "WHEN days_late <= 60 THEN '31_60' WHEN days_late <= 120 THEN '61_120' ELSE 'over_120' END"
+)
+DELAY_BUCKETS_SQL = RECONCILED + f"\nSELECT transaction_id, kind, payment_id, days_late, {_BUCKET} AS bucket FROM events"
+DELAY_DISTRIBUTION_SQL = RECONCILED + f"""
+SELECT {_BUCKET} AS bucket, kind, currency, count(*) AS n_events, CAST(sum(amount) AS DECIMAL(18,2)) AS total_amount
+FROM events GROUP BY ALL"""
+COHORT_DELINQUENCY_SQL = RECONCILED + """
+SELECT date_trunc('month', a.anchor)::DATE AS cohort_month, count(*) AS n_customers,
+       count(*) FILTER (WHERE c.inadimplente) AS n_delinquent,
+       100.0 * count(*) FILTER (WHERE c.inadimplente) / count(*) AS pct_delinquent
+FROM customers c JOIN anchors a USING (customer_id) GROUP BY 1"""
+EARLY_PAYMENT_RISK_SQL = RECONCILED + """
+SELECT early_payer, count(*) AS n_customers, count(*) FILTER (WHERE inadimplente) AS n_delinquent,
+       100.0 * count(*) FILTER (WHERE inadimplente) / count(*) AS pct_delinquent
+FROM (
+    SELECT c.customer_id, c.inadimplente, coalesce(bool_or(s.settled_date < s.due_date), false) AS early_payer
+    FROM customers c JOIN settled s USING (customer_id) GROUP BY c.customer_id, c.inadimplente
+) GROUP BY early_payer"""
+TOP_CUSTOMERS_SQL = BASE + """
+SELECT CAST(row_number() OVER (ORDER BY n DESC, customer_id) AS INTEGER) AS customer_rank, customer_id, n AS n_transactions,
+       n / (SELECT count(*) FROM transactions) AS share
+FROM (SELECT customer_id, count(*) AS n FROM transactions GROUP BY customer_id)
+QUALIFY customer_rank <= 50"""
+
+ORACLE_SQL.update(
+    {
+        "flatten_metadata": FLATTEN_METADATA_SQL,
+        "clean_currency": CLEAN_CURRENCY_SQL,
+        "coerce_amounts": COERCE_AMOUNTS_SQL,
+        "check_amounts": CHECK_AMOUNTS_SQL,
+        "missing_fields": MISSING_FIELDS_SQL,
+        "inherit_parent_fields": INHERIT_PARENT_FIELDS_SQL,
+        "payment_consistency": PAYMENT_CONSISTENCY_SQL,
+        "delay_buckets": DELAY_BUCKETS_SQL,
+        "delay_distribution": DELAY_DISTRIBUTION_SQL,
+        "cohort_delinquency": COHORT_DELINQUENCY_SQL,
+        "early_payment_risk": EARLY_PAYMENT_RISK_SQL,
+        "top_customers": TOP_CUSTOMERS_SQL,
+    }
+)
