@@ -433,3 +433,16 @@ def mask_payments(spark: SparkSession, root: str) -> DataFrame:
 def encrypt_columns(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
     """Ciphers under ``key``; without one, a fresh random key that is never stored."""
     return G.encrypt_columns(ingested(spark, root).payments, key or os.urandom(32))
+
+
+# -- added results ---------------------------------------------------------------------------
+
+
+def statement_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The customer statement one row per customer and collectible transaction."""
+    return AN.statement_lines(reconciled(spark, root).settled)
+
+
+def row_accounting(spark: SparkSession, root: str) -> DataFrame:
+    """Feed rows per dataset and state: accepted, quarantined, superseded, duplicate."""
+    return ingested(spark, root).accounting
