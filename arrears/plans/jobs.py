@@ -355,19 +355,26 @@ def days_late_quantiles(spark: SparkSession, root: str) -> DataFrame:
 # -- several evaluation dates ------------------------------------------------------------------
 
 
+def _month_end_classes(spark: SparkSession, root: str) -> DataFrame:
+    """customer_delinquency at every month end of 2024, from one ledger."""
+    dates = H.month_ends(2024)
+    return H.classify_many(reconciled(spark, root, dates[-1]).ledger, dates)
+
+
 def monthly_delinquency_trend(spark: SparkSession, root: str) -> DataFrame:
-    return H.delinquency_trend(H.classify_at(lambda d: reconciled(spark, root, d), H.month_ends(2024)))
+    return H.delinquency_trend(_month_end_classes(spark, root))
 
 
 def delinquency_history(spark: SparkSession, root: str) -> DataFrame:
     table = HistoryTable(spark, new_run_folder(spark, "delinquency-history"))
+    classes = ingested(spark, root).stage(_month_end_classes(spark, root), "month_end_classes")
     for d in H.month_ends(2024):
-        table.upsert(d, reconciled(spark, root, d).customers)
+        table.upsert(d, classes.filter(F.col("as_of") == F.lit(d.isoformat()).cast("date")))
     return table.read()
 
 
 def roll_rates(spark: SparkSession, root: str) -> DataFrame:
-    return H.roll_rates(H.classify_at(lambda d: reconciled(spark, root, d), H.month_ends(2024)))
+    return H.roll_rates(_month_end_classes(spark, root))
 
 
 def delinquency_changes(

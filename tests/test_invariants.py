@@ -170,3 +170,12 @@ def test_approximate_distinct_is_exact_for_small_groups(spark, root):
     exact = pay.groupBy(F.trunc("payment_date", "month").alias("pay_month"), "currency").agg(F.count_distinct("customer_id").alias("exact"))
     joined = approx.join(exact, [approx["pay_month"] == exact["pay_month"], approx["currency"].eqNullSafe(exact["currency"])])
     assert joined.filter(F.col("n_customers") != F.col("exact")).count() == 0
+
+
+def test_many_dates_in_one_pass_equal_one_date_at_a_time(spark, root):
+    from arrears.operators import history as H
+
+    dates = H.month_ends(2024)
+    one_by_one = H.classify_at(lambda d: jobs.reconciled(spark, root, d), dates)
+    at_once = H.classify_many(jobs.reconciled(spark, root, dates[-1]).ledger, dates)
+    assert sorted(one_by_one.collect()) == sorted(at_once.collect())
