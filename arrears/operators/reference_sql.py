@@ -590,3 +590,60 @@ ORACLE_SQL.update(
         "top_customers": TOP_CUSTOMERS_SQL,
     }
 )
+
+
+def _date_rows(dataset: str, table: str, field: str, prefix: str) -> str:
+    valid = f"TRY_CAST(substr({prefix}_text, 1, 10) AS DATE) IS NOT NULL"
+    form = (
+        f"CASE WHEN {prefix}_type = 'NULL' THEN 'null' WHEN {prefix}_type = 'ABSENT' THEN 'absent' "
+        f"WHEN {prefix}_type = 'VARCHAR' AND regexp_full_match({prefix}_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND {valid} THEN 'date' "
+        f"WHEN {prefix}_type = 'VARCHAR' AND regexp_full_match({prefix}_text, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T00:00:00') AND {valid} THEN 'datetime' "
+        "ELSE 'invalid' END"
+    )
+    return (
+        f"SELECT '{dataset}' AS dataset, source_file, record_no, '{field}' AS field, {form} AS form, {_date(prefix)} AS date_value "
+        f"FROM {table} WHERE is_object"
+    )
+
+
+PARSE_DATES_SQL = _FEEDS_ONLY + "\n" + "\nUNION ALL\n".join(
+    [
+        _date_rows("transactions", "tx_parsed", "transaction_date", "td"),
+        _date_rows("transactions", "tx_parsed", "due_date", "dd"),
+        _date_rows("payments", "pay_parsed", "payment_date", "pd"),
+    ]
+)
+FILE_COMPLETENESS_SQL = _FEEDS_ONLY + """,
+notices AS (
+    SELECT source_file, min(dataset) AS dataset, min(arrived_at) AS arrived_at, max(declared_records) AS declared_records,
+           CAST(count(*) AS INTEGER) AS n_notices
+    FROM feed_files GROUP BY source_file
+),
+landed AS (
+    SELECT source_file, 'transactions' AS dataset, count(*) AS n, count(*) FILTER (WHERE NOT is_object) AS m FROM tx_parsed GROUP BY source_file
+    UNION ALL
+    SELECT source_file, 'payments', count(*), count(*) FILTER (WHERE NOT is_object) FROM pay_parsed GROUP BY source_file
+)
+SELECT n.source_file, n.dataset, n.arrived_at, n.n_notices, n.declared_records,
+       coalesce(l.n, 0) AS landed_records, coalesce(l.m, 0) AS malformed_records,
+       n.declared_records - coalesce(l.n, 0) AS missing_records,
+       coalesce(n.declared_records = coalesce(l.n, 0) AND coalesce(l.m, 0) = 0, false) AS complete
+FROM notices n LEFT JOIN landed l ON n.source_file = l.source_file AND n.dataset = l.dataset"""
+DUPLICATE_KEYS_SQL = _FEEDS_ONLY + """,
+ids AS (
+    SELECT 'transactions' AS dataset, tid_text AS record_id, content_id, source_file FROM tx_parsed
+    WHERE is_object AND tid_type = 'VARCHAR' AND tid_text <> ''
+    UNION ALL
+    SELECT 'payments', pid_text, content_id, source_file FROM pay_parsed
+    WHERE is_object AND pid_type = 'VARCHAR' AND pid_text <> ''
+)
+SELECT dataset, record_id, count(*) AS n_rows, count(DISTINCT content_id) AS n_bodies, count(DISTINCT source_file) AS n_files
+FROM ids GROUP BY dataset, record_id HAVING count(*) > 1"""
+
+ORACLE_SQL.update(
+    {
+        "parse_dates": PARSE_DATES_SQL,
+        "file_completeness": FILE_COMPLETENESS_SQL,
+        "duplicate_keys": DUPLICATE_KEYS_SQL,
+    }
+)
