@@ -647,3 +647,34 @@ ORACLE_SQL.update(
         "duplicate_keys": DUPLICATE_KEYS_SQL,
     }
 )
+
+INSTALLMENT_GAPS_SQL = BASE + """
+SELECT p.payment_id, p.transaction_id,
+       CAST(row_number() OVER w AS INTEGER) AS payment_order, p.installment, p.payment_date,
+       CAST(p.payment_date - coalesce(lag(p.payment_date) OVER w, t.transaction_date) AS INTEGER) AS days_since_previous
+FROM payments p JOIN transactions t ON p.transaction_id = t.transaction_id
+WINDOW w AS (PARTITION BY p.transaction_id ORDER BY p.payment_date, p.payment_id)"""
+DAILY_COLLECTIONS_SQL = BASE + """,
+daily AS (
+    SELECT payment_date, currency, count(*) AS n_payments, sum(amount_paid) AS collected
+    FROM payments WHERE status = 'completed' GROUP BY payment_date, currency
+)
+SELECT payment_date, currency, n_payments, CAST(collected AS DECIMAL(18,2)) AS collected,
+       CAST(sum(collected) OVER (PARTITION BY currency ORDER BY payment_date
+            RANGE BETWEEN INTERVAL 29 DAY PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS rolling_30d
+FROM daily"""
+DELINQUENCY_BY_METHOD_SQL = RECONCILED + """,
+methods AS (SELECT DISTINCT transaction_id, payment_method FROM running)
+SELECT CASE WHEN m.transaction_id IS NULL THEN 'none' ELSE m.payment_method END AS payment_method,
+       count(*) AS n_transactions, count(*) FILTER (WHERE s.has_violation) AS n_violating,
+       count(*) FILTER (WHERE s.has_violation) / count(*) AS violation_rate
+FROM settled s LEFT JOIN methods m ON s.transaction_id = m.transaction_id
+GROUP BY 1"""
+
+ORACLE_SQL.update(
+    {
+        "installment_gaps": INSTALLMENT_GAPS_SQL,
+        "daily_collections": DAILY_COLLECTIONS_SQL,
+        "delinquency_by_method": DELINQUENCY_BY_METHOD_SQL,
+    }
+)
