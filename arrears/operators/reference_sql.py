@@ -678,3 +678,19 @@ ORACLE_SQL.update(
         "delinquency_by_method": DELINQUENCY_BY_METHOD_SQL,
     }
 )
+
+PARTIAL_PAYMENT_IMPACT_SQL = RECONCILED + """,
+event_value AS (
+    SELECT transaction_id, sum(amount) FILTER (WHERE days_late > 0) AS late_value, sum(amount) AS all_value
+    FROM events WHERE kind = 'payment' GROUP BY transaction_id
+)
+SELECT CASE WHEN s.n_payments = 1 THEN 'single' ELSE 'multiple' END AS plan, s.currency,
+       count(*) AS n_transactions, count(*) FILTER (WHERE s.has_violation) AS n_violating,
+       count(*) FILTER (WHERE s.has_violation) / count(*) AS violation_rate,
+       CASE WHEN sum(coalesce(e.all_value, 0)) <> 0
+            THEN CAST(sum(coalesce(e.late_value, 0)) AS DOUBLE) / CAST(sum(coalesce(e.all_value, 0)) AS DOUBLE) END AS late_value_share
+FROM settled s LEFT JOIN event_value e ON s.transaction_id = e.transaction_id
+WHERE s.n_payments >= 1
+GROUP BY 1, 2"""
+
+ORACLE_SQL["partial_payment_impact"] = PARTIAL_PAYMENT_IMPACT_SQL
