@@ -21,13 +21,14 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm.common import documents, per_row
+from arrears.llm.common import as_bytes, documents, portions
 
 #: Longest text, in characters, that is encoded in one go.
 PIECE_CHARS = 32_768
@@ -53,12 +54,13 @@ class ByteBpe:
         ranks = {bytes(byte_of[c] for c in token): rank for token, rank in stored["model"]["vocab"].items() if token not in self.special}
         self._encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
         self.bytes_of = [b""] * (1 + max([*ranks.values(), *self.special.values()]))
+        self.decimal_of = [str(i).encode() for i in range(len(self.bytes_of))]
         for token, rank in [*ranks.items(), *((t.encode(), i) for t, i in self.special.items())]:
             self.bytes_of[rank] = token
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """The text's token IDs; special tokens written out in the text count as such."""
-        return self._encoding.encode(text, allowed_special="all")
+        return self._encoding.encode_to_numpy(text, allowed_special="all")
 
     def encode_run(self, run: bytes) -> list[int]:
         """The IDs of bytes that the tokenizer doesn't split before merging."""
@@ -86,6 +88,10 @@ class ByteBpe:
     def decode(self, ids: list[int]) -> str:
         return self.decode_bytes(ids).decode("utf-8", "replace")
 
+    def decimals(self, ids: list[int]) -> bytes:
+        """The IDs as decimal numbers joined by commas."""
+        return b",".join(map(self.decimal_of.__getitem__, ids))
+
 
 @lru_cache(maxsize=4)
 def load(path: str) -> ByteBpe:
@@ -153,20 +159,26 @@ def join_pieces(bpe: ByteBpe, pieces: list[tuple[int, list[int]]]) -> list[int]:
     return ids
 
 
+def _lists(ids: list[np.ndarray | list[int]]) -> pa.Array:
+    """An Arrow column of ID lists."""
+    ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids]).astype(np.int32)))
+
+
 def encode_documents(docs: DataFrame, vocabulary: str | None = None, piece_chars: int = PIECE_CHARS) -> DataFrame:
     """Each document's tokens: doc_id, ids (array of int).  Repeated rows are encoded each."""
     path = vocabulary_path(vocabulary)
     texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.coalesce(docs["text"], F.lit("")).alias("text"))
-    encoded = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
-
-    def encode(doc_id: int | None, text: bytes) -> tuple:
-        return doc_id, load(path).encode(text.decode("utf-8", "replace"))
 
-    short = texts.where(F.length("text") <= piece_chars).mapInArrow(per_row(encode, encoded), "doc_id long, ids array<int>")
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = load(path)
+        for batch in portions(batches):
+            ids = [bpe.encode(text) for text in batch.column(1).to_pylist()]
+            yield pa.record_batch({"doc_id": batch.column(0), "ids": _lists(ids)})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         specials = load(path).special
-        for batch in batches:
+        for batch in portions(batches):
             for row, doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 pieces = list(cut_text(text, specials, piece_chars))
                 yield pa.record_batch(
@@ -179,25 +191,32 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, piece_chars
                     }
                 )
 
-    pieces = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("piece", pa.int32()), ("run", pa.int32()), ("ids", pa.list_(pa.int32()))])
-
-    def encode_piece(row: int, doc_id: int | None, piece: int, run: int, part: bytes) -> tuple:
+    def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(path)
-        return row, doc_id, piece, run, bpe.encode_run(part) if run else bpe.encode(part.decode("utf-8", "replace"))
+        for batch in portions(batches):
+            pieces = zip(batch.column("run").to_pylist(), as_bytes(batch.column("part")))
+            ids = [bpe.encode_run(part) if run else bpe.encode(part.decode("utf-8", "replace")) for run, part in pieces]
+            yield pa.record_batch([*batch.columns[:4], _lists(ids)], names=["row", "doc_id", "piece", "run", "ids"])
 
-    def join(doc_id: int | None, parts: list[dict]) -> tuple:
-        return doc_id, join_pieces(load(path), [(p["run"], p["ids"]) for p in parts])
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = load(path)
+        for batch in batches:
+            for i in range(batch.num_rows):
+                parts = [(p["run"], p["ids"]) for p in batch.column(1)[i].as_py()]
+                yield pa.record_batch({"doc_id": batch.column(0).slice(i, 1), "ids": _lists([join_pieces(bpe, parts)])})
 
+    encoded = "doc_id long, ids array<int>"
+    short = texts.where(F.length("text") <= piece_chars).mapInArrow(encode, encoded)
     long = (
         texts.where(F.length("text") > piece_chars)
         .select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
         .mapInArrow(cut, "row long, doc_id long, piece int, run int, part binary")
         .repartition("row", "piece")
-        .mapInArrow(per_row(encode_piece, pieces), "row long, doc_id long, piece int, run int, ids array<int>")
+        .mapInArrow(encode_pieces, "row long, doc_id long, piece int, run int, ids array<int>")
         .groupBy("row", "doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("piece", "run", "ids"))).alias("parts"))
         .select("doc_id", "parts")
-        .mapInArrow(per_row(join, encoded), "doc_id long, ids array<int>")
+        .mapInArrow(join, encoded)
     )
     return short.union(long)
 
@@ -205,8 +224,13 @@ def encode_documents(docs: DataFrame, vocabulary: str | None = None, piece_chars
 def decode_documents(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     """Each document's text from its tokens: doc_id, text."""
     path = vocabulary_path(vocabulary)
-    schema = pa.schema([("doc_id", pa.int64()), ("text", pa.string())])
-    return encoded.select("doc_id", "ids").mapInArrow(per_row(lambda doc_id, ids: (doc_id, load(path).decode(ids)), schema), "doc_id long, text string")
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = load(path)
+        for batch in portions(batches):
+            yield pa.record_batch({"doc_id": batch.column(0), "text": pa.array([bpe.decode(ids) for ids in batch.column(1).to_pylist()], pa.string())})
+
+    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, text string")
 
 
 def round_trip(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -215,13 +239,21 @@ def round_trip(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     The IDs are digested as decimal numbers joined by commas, the decoded text in UTF-8.
     """
     path = vocabulary_path(vocabulary)
-    schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
-
-    def digest(doc_id: int | None, ids: list[int]) -> tuple:
-        text = load(path).decode(ids)
-        return doc_id, len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
-    return encode_documents(docs, vocabulary).mapInArrow(per_row(digest, schema), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = load(path)
+        for batch in portions(batches):
+            lists = batch.column(1).to_pylist()
+            yield pa.record_batch(
+                {
+                    "doc_id": batch.column(0),
+                    "n_tokens": pa.array([len(ids) for ids in lists], pa.int64()),
+                    "ids_sha256": pa.array([hashlib.sha256(bpe.decimals(ids)).hexdigest() for ids in lists], pa.string()),
+                    "decoded_sha256": pa.array([hashlib.sha256(bpe.decode(ids).encode()).hexdigest() for ids in lists], pa.string()),
+                }
+            )
+
+    return encode_documents(docs, vocabulary).mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,17 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
 
 
+#: Rows whose values are Python objects at one time.
+PORTION_ROWS = 500
+
+
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, since texts take several times their size while they are worked on."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PORTION_ROWS):
+            yield batch.slice(start, PORTION_ROWS)
+
+
 def per_row(function: Callable[..., tuple], schema: pa.Schema) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Lift a function of one row's values to the batches of ``mapInArrow``.
 
@@ -40,7 +51,7 @@ def per_row(function: Callable[..., tuple], schema: pa.Schema) -> Callable[[Iter
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             columns = [as_bytes(c) if pa.types.is_string(c.type) else c.to_pylist() for c in batch.columns]
             rows = [function(*values) for values in zip(*columns)]
             made = zip(*rows) if rows else ([] for _ in schema)
