@@ -193,7 +193,7 @@ def _forest(members: np.ndarray, own: np.ndarray, value: np.uint64, most: int) -
     return found
 
 
-def _linked(plan: list[tuple[list[int], int]], most: int):
+def _linked(plan: list[tuple[list[int], int]], most: int, compared: int):
     """Compare the fingerprints filed under one value; rows arrive sorted by part and value.
 
     Gives one row per link.  Members of a value that has too many of them come
@@ -219,13 +219,13 @@ def _linked(plan: list[tuple[list[int], int]], most: int):
             if batch is not None:
                 carried = rows[:, starts[-1] :]
                 starts, ends = starts[:-1], ends[:-1]
-                if carried.shape[1] > COMPARED_MEMBERS:
+                if carried.shape[1] > compared:
                     yield alone(carried[2])
-                    carried = carried[:, -COMPARED_MEMBERS:]
+                    carried = carried[:, -compared:]
             for start, end in zip(starts[ends - starts > 1], ends[ends - starts > 1]):
                 part, value = int(rows[0, start]), rows[1, start]
                 members = rows[2, start:end]
-                if len(members) > COMPARED_MEMBERS:
+                if len(members) > compared:
                     yield alone(members)
                 elif pairs := _forest(members, members & masks[part], value, most):
                     yield links(pairs)
@@ -253,18 +253,20 @@ def _crowded_links(members: DataFrame, most: int) -> DataFrame:
     return near.join(staged(first, "shared-values"), "value").where("a <> b").select("a", "b").distinct()
 
 
-def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, compared: int = COMPARED_MEMBERS) -> DataFrame:
     """Links (a, b) that join all distinct fingerprints at most ``max_distance`` bits apart.
 
-    Not every near pair is listed, but every near pair is connected.  An odd
-    distance is searched like the next even one and compared exactly.
+    Not every near pair is listed, but every near pair is connected.  Values
+    with more than ``compared`` members are handled by a method that needs an
+    even distance; for an odd one they are compared, however many they are.
     """
+    compared = compared if max_distance % 2 == 0 else 2**62
     plan = plan_search(*bit_products(prints), max_distance)
     filed = prints.select("fingerprint").mapInArrow(_filed(plan), "part int, value long, fingerprint long")
     met = filed.repartition("part", "value").sortWithinPartitions("part", "value")
-    links = staged(met.mapInArrow(_linked(plan, max_distance), "a long, b long"), "fingerprint-links")
+    links = staged(met.mapInArrow(_linked(plan, max_distance, compared), "a long, b long"), "fingerprint-links")
     crowded = links.where("b is null").select("a").distinct()
-    if max_distance % 2 == 0 and not crowded.isEmpty():
+    if not crowded.isEmpty():
         links = links.union(_crowded_links(crowded, max_distance))
     return links.where("b is not null")
 
