@@ -35,11 +35,11 @@ PRODUCT_CATEGORIES = ("electronics", "clothing", "books", "home", "sports", "aut
 CHANNELS = ("online", "store", "phone", "mobile_app")
 PAYMENT_METHODS = ("credit_card", "debit_card", "pix", "bank_transfer", "cash", "boleto")
 # Sales representatives are rep_001 .. rep_020; payment types full or partial_1 .. partial_5.
-SALES_REP_PATTERN = r"^rep_(00[1-9]|01[0-9]|020)$"
-PAYMENT_TYPE_PATTERN = r"^(full|partial_[1-5])$"
-TRANSACTION_ID_PATTERN = r"^txn_[0-9a-f]{12}$"
-PAYMENT_ID_PATTERN = r"^pay_[0-9a-f]{12}$"
-CUSTOMER_ID_PATTERN = r"^cust_[0-9a-f]{8}$"
+SALES_REP_PATTERN = r"^rep_(00[1-9]|01[0-9]|020)\z"
+PAYMENT_TYPE_PATTERN = r"^(full|partial_[1-5])\z"
+TRANSACTION_ID_PATTERN = r"^txn_[0-9a-f]{12}\z"
+PAYMENT_ID_PATTERN = r"^pay_[0-9a-f]{12}\z"
+CUSTOMER_ID_PATTERN = r"^cust_[0-9a-f]{8}\z"
 
 # Shares the source documents for its generated data.
 EXPECTED_SHARES = {

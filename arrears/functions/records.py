@@ -19,42 +19,41 @@ from pyspark.sql import functions as F
 class Field:
     name: str
     path: str
-    json_type: str  # the JSON type a sound record carries: string, number or object
 
 
 TRANSACTION_FIELDS = (
-    Field("transaction_id", "$.transaction_id", "string"),
-    Field("customer_id", "$.customer_id", "string"),
-    Field("amount", "$.amount", "number"),
-    Field("currency", "$.currency", "string"),
-    Field("transaction_date", "$.transaction_date", "string"),
-    Field("due_date", "$.due_date", "string"),
-    Field("payment_terms", "$.payment_terms", "string"),
-    Field("status", "$.status", "string"),
-    Field("metadata", "$.metadata", "object"),
-    Field("product_category", "$.metadata.product_category", "string"),
-    Field("sales_rep", "$.metadata.sales_rep", "string"),
-    Field("channel", "$.metadata.channel", "string"),
-    Field("discount_applied", "$.metadata.discount_applied", "number"),
-    Field("installments", "$.metadata.installments", "number"),
+    Field("transaction_id", "$.transaction_id"),
+    Field("customer_id", "$.customer_id"),
+    Field("amount", "$.amount"),
+    Field("currency", "$.currency"),
+    Field("transaction_date", "$.transaction_date"),
+    Field("due_date", "$.due_date"),
+    Field("payment_terms", "$.payment_terms"),
+    Field("status", "$.status"),
+    Field("metadata", "$.metadata"),
+    Field("product_category", "$.metadata.product_category"),
+    Field("sales_rep", "$.metadata.sales_rep"),
+    Field("channel", "$.metadata.channel"),
+    Field("discount_applied", "$.metadata.discount_applied"),
+    Field("installments", "$.metadata.installments"),
 )
 
 PAYMENT_FIELDS = (
-    Field("payment_id", "$.payment_id", "string"),
-    Field("transaction_id", "$.transaction_id", "string"),
-    Field("customer_id", "$.customer_id", "string"),
-    Field("amount_paid", "$.amount_paid", "number"),
-    Field("currency", "$.currency", "string"),
-    Field("payment_date", "$.payment_date", "string"),
-    Field("payment_method", "$.payment_method", "string"),
-    Field("payment_type", "$.payment_type", "string"),
-    Field("status", "$.status", "string"),
-    Field("metadata", "$.metadata", "object"),
-    Field("processor", "$.metadata.processor", "string"),
-    Field("fee_amount", "$.metadata.fee_amount", "number"),
-    Field("reference_number", "$.metadata.reference_number", "string"),
-    Field("ip_address", "$.metadata.ip_address", "string"),
-    Field("user_agent", "$.metadata.user_agent", "string"),
+    Field("payment_id", "$.payment_id"),
+    Field("transaction_id", "$.transaction_id"),
+    Field("customer_id", "$.customer_id"),
+    Field("amount_paid", "$.amount_paid"),
+    Field("currency", "$.currency"),
+    Field("payment_date", "$.payment_date"),
+    Field("payment_method", "$.payment_method"),
+    Field("payment_type", "$.payment_type"),
+    Field("status", "$.status"),
+    Field("metadata", "$.metadata"),
+    Field("processor", "$.metadata.processor"),
+    Field("fee_amount", "$.metadata.fee_amount"),
+    Field("reference_number", "$.metadata.reference_number"),
+    Field("ip_address", "$.metadata.ip_address"),
+    Field("user_agent", "$.metadata.user_agent"),
 )
 
 # Top-level keys a complete record carries, in source order.
@@ -70,13 +69,21 @@ DATASET_AMOUNT = {"transactions": "amount", "payments": "amount_paid"}
 
 
 def parse_body(body: Column) -> Column:
-    """The body as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as the only element of a VARIANT array, or null when it is not valid JSON.
+
+    The parser stops after the first complete value.  Inside brackets it has to
+    read on to the end of the body, so text after the value is not overlooked.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
 
 
-def is_json_object(body: Column, parsed: Column) -> Column:
-    """True when the body is valid JSON whose outermost value is an object."""
-    return parsed.isNotNull() & F.ltrim(body).startswith("{")
+def object_value(body: Column, parsed: Column) -> Column:
+    """The record as a VARIANT when the body is exactly one JSON object, else null."""
+    value = F.variant_get(parsed, "$[0]", "variant")
+    alone = F.variant_get(parsed, "$[1]", "variant").isNull()
+    # A bracket of the body's own could close the array early; inside braces it is an error.
+    closed = F.when(body.rlike(r"\}\s*\]"), F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()).otherwise(True)
+    return F.when(F.schema_of_variant(value).startswith("OBJECT") & alone & closed, value)
 
 
 def kind_from_schema(value: Column, schema: Column) -> Column:

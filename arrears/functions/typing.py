@@ -6,13 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
+# Patterns end with \z, since $ would let a final line break pass.
 # A decimal numeral with an optional sign, as accepted in text amounts.
-NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # The two ISO forms the source writes: a date, or a date at midnight.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T00:00:00$"
-TERMS_PATTERN = r"^([0-9]+)_days$"
-INSTALLMENT_PATTERN = r"^partial_([0-9]+)$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T00:00:00\z"
+TERMS_PATTERN = r"^([0-9]+)_days\z"
+INSTALLMENT_PATTERN = r"^partial_([0-9]+)\z"
 
 
 def amount_form(field: Column) -> Column:
@@ -27,9 +28,14 @@ def amount_form(field: Column) -> Column:
 
 
 def to_money(text: Column) -> Column:
-    """Exact decimal text rounded half up to two places; null when it does not fit."""
-    exact = text.try_cast("decimal(38,12)")
-    return F.round(exact, 2).try_cast(MONEY)
+    """Exact decimal text rounded half up to two places; null when it does not fit.
+
+    Only the first three places decide, so the rest is cut off: a cast to a
+    fixed scale would round 10.004999999999999 up before the two places are taken.
+    """
+    plain = F.regexp_extract(text, r"^[+-]?[0-9]*(\.[0-9]{0,3})?", 0).try_cast("decimal(38,3)")
+    scientific = text.try_cast("decimal(38,18)")
+    return F.round(F.when(text.rlike("[eE]"), scientific).otherwise(plain), 2).try_cast(MONEY)
 
 
 def amount_value(field: Column) -> Column:
@@ -72,7 +78,7 @@ def terms_days(terms_text: Column) -> Column:
 def integer_value(field: Column) -> Column:
     """The value of a JSON integer literal that fits an int, else null."""
     text = field["text"]
-    return F.when((field["kind"] == "number") & text.rlike(r"^-?[0-9]+$"), text.try_cast("int"))
+    return F.when((field["kind"] == "number") & text.rlike(r"^-?[0-9]+\z"), text.try_cast("int"))
 
 
 def installment_number(payment_type: Column) -> Column:

@@ -190,33 +190,17 @@ def daily_collections(payments: DataFrame) -> DataFrame:
     )
 
 
-EXACT_BELOW = 1000
+#: A sketch keeps up to 2 to this power hashes; smaller sets are counted exactly.
+SKETCH_ENTRIES = 14
 
 
-def approx_distinct_customers(payments: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct paying customers per month and currency from a HyperLogLog sketch.
+def approx_distinct_customers(payments: DataFrame) -> DataFrame:
+    """Distinct paying customers per month and currency, from one theta sketch per group.
 
-    Groups whose estimate is small are recounted exactly, so counts under a
-    thousand are exact; larger groups keep the sketch, well within 5%.
+    The sketch is exact while it can hold every customer's hash, and beyond
+    that within about one percent.
     """
-    completed = payments.filter(F.col("status") == "completed").select(
-        month_start(F.col("payment_date")).alias("pay_month"), "currency", "customer_id"
-    )
-    approx = completed.groupBy("pay_month", "currency").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("_approx"), F.count(F.lit(1)).alias("n_payments")
-    )
-    small = approx.filter(F.col("_approx") < EXACT_BELOW).select("pay_month", "currency")
-    cond = [completed["pay_month"] == small["pay_month"], completed["currency"].eqNullSafe(small["currency"])]
-    exact = (
-        completed.join(small, cond, "left_semi")
-        .groupBy("pay_month", "currency")
-        .agg(F.count_distinct("customer_id").alias("_exact"))
-    )
-    joined = approx.join(
-        exact, [approx["pay_month"] == exact["pay_month"], approx["currency"].eqNullSafe(exact["currency"])], "left"
-    )
-    return joined.select(
-        approx["pay_month"], approx["currency"],
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias("n_customers"),
-        F.col("n_payments").cast("bigint"),
+    return payments.filter(F.col("status") == "completed").groupBy(month_start(F.col("payment_date")).alias("pay_month"), "currency").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", SKETCH_ENTRIES)).cast("bigint").alias("n_customers"),
+        F.count(F.lit(1)).cast("bigint").alias("n_payments"),
     )

@@ -280,20 +280,20 @@ class Ingested:
 
     @cached_property
     def transaction_bodies(self) -> DataFrame:
-        return distinct_bodies(self.parsed_transactions)
+        return self.stage(distinct_bodies(self.parsed_transactions), "transaction_bodies")
 
     @cached_property
     def payment_bodies(self) -> DataFrame:
-        return distinct_bodies(self.parsed_payments)
+        return self.stage(distinct_bodies(self.parsed_payments), "payment_bodies")
 
     @cached_property
     def typed_transactions(self) -> DataFrame:
-        return self.stage(type_transactions(latest_versions(self.transaction_bodies)), "typed_transactions")
+        return self.stage(type_transactions(latest_versions(self.transaction_bodies, self.parsed_transactions)), "typed_transactions")
 
     @cached_property
     def typed_payments(self) -> DataFrame:
         lookup = transaction_lookup(self.typed_transactions)
-        return self.stage(type_payments(latest_versions(self.payment_bodies), lookup), "typed_payments")
+        return self.stage(type_payments(latest_versions(self.payment_bodies, self.parsed_payments), lookup), "typed_payments")
 
     @cached_property
     def transactions(self) -> DataFrame:

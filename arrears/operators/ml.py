@@ -18,19 +18,15 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrears.config import Rules
-from arrears.operators.ingest import Ingested
 from arrears.operators.reconcile import Reconciled
 from arrears.operators.settlement import as_of_col
 
 FEATURES = ("n_transactions", "n_open", "n_late", "n_partial", "max_days_late", "tenure_days")
 
 
-def delinquency_features(ingested: Ingested, cutoff: dt.date, rules: Rules = Rules()) -> DataFrame:
-    """Per-customer features at ``cutoff`` labelled with delinquency six months later."""
-    label_date = _add_months(cutoff, 6)
-    at_cutoff = Reconciled.of(ingested, cutoff, rules)
-    later = Reconciled.of(ingested, label_date, rules).customers.select("customer_id", F.col("inadimplente").alias("_label"))
+def delinquency_features(at_cutoff: Reconciled, half_year_later: Reconciled) -> DataFrame:
+    """Per-customer features at the cutoff labelled with delinquency six months later."""
+    later = half_year_later.customers.select("customer_id", F.col("inadimplente").alias("_label"))
     current = at_cutoff.customers.filter(~F.col("inadimplente")).select("customer_id")
     feats = at_cutoff.settled.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("n_transactions"),
@@ -38,7 +34,7 @@ def delinquency_features(ingested: Ingested, cutoff: dt.date, rules: Rules = Rul
         F.count_if(F.col("settled_date") > F.col("due_date")).alias("n_late"),
         F.count_if(F.col("n_payments") > 1).alias("n_partial"),
         F.coalesce(F.max("max_days_late"), F.lit(0)).cast("int").alias("max_days_late"),
-        F.datediff(as_of_col(cutoff), F.min("transaction_date")).cast("int").alias("tenure_days"),
+        F.datediff(as_of_col(at_cutoff.as_of), F.min("transaction_date")).cast("int").alias("tenure_days"),
     )
     rows = current.join(feats, "customer_id").join(later, "customer_id", "left")
     split = F.when(F.substring(F.sha2(F.col("customer_id"), 256), 1, 1).isin("0", "1", "2", "3"), F.lit("test")).otherwise(F.lit("train"))
@@ -48,15 +44,15 @@ def delinquency_features(ingested: Ingested, cutoff: dt.date, rules: Rules = Rul
     )
 
 
-def _add_months(d: dt.date, months: int) -> dt.date:
+def add_months(d: dt.date, months: int) -> dt.date:
     y, m = divmod(d.month - 1 + months, 12)
     year, month = d.year + y, m + 1
     return dt.date(year, month, min(d.day, calendar.monthrange(year, month)[1]))
 
 
 def train_model(features: DataFrame) -> PipelineModel:
-    """Logistic regression on standardised features, fitted on the train split only."""
-    train = features.filter(F.col("split") == "train").withColumn("label_num", F.col("label").cast("double"))
+    """Logistic regression on standardised features, fitted on all given rows."""
+    train = features.withColumn("label_num", F.col("label").cast("double"))
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(FEATURES), outputCol="_raw", handleInvalid="keep"),
@@ -68,13 +64,22 @@ def train_model(features: DataFrame) -> PipelineModel:
 
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
-    """Probability of becoming delinquent for each test-split customer."""
-    test = features.filter(F.col("split") == "test")
-    scored = model.transform(test)
-    return scored.select("customer_id", vector_to_array("probability")[1].alias("probability"), "label")
+    """Each customer's probability of becoming delinquent."""
+    return model.transform(features).select("customer_id", vector_to_array("probability")[1].alias("probability"), "label")
 
 
-def test_auc(scored: DataFrame) -> float:
-    """Area under the ROC curve of probability against label."""
+def area_under_roc(scored: DataFrame) -> float | None:
+    """Area under the ROC curve of probability against label; None when only one label occurs."""
+    if scored.select("label").distinct().count() < 2:
+        return None
     data = scored.select(F.col("probability").alias("rawPrediction"), F.col("label").cast("double").alias("label"))
     return BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label").evaluate(data)
+
+
+def save_model(model: PipelineModel, scored: DataFrame, folder: str) -> float | None:
+    """Save a model with a report of its quality on scored customers; returns the area under the ROC curve."""
+    area = area_under_roc(scored)
+    model.save(f"{folder}/model")
+    report = scored.agg(F.count("*").alias("n_customers"), F.count_if("label").alias("n_delinquent"), F.lit(area).cast("double").alias("auc"))
+    report.write.json(f"{folder}/report")
+    return area

@@ -2,10 +2,9 @@
 
 Every feed row is parsed once.  Identical bodies count once, at their first
 arrival; among the distinct bodies that carry the same record ID, the one that
-arrived last is the record's latest version.  Both steps are hash aggregations
-with map-side partial aggregation, so a body re-delivered millions of times or
-an ID with many versions is combined before the shuffle instead of landing
-whole in one task.
+arrived last is the record's latest version.  The choice is made from keys,
+hashes and arrival times alone, combined before each shuffle; the records'
+fields are joined to the chosen rows afterwards.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from arrears.functions.records import (
     DATASET_ID,
-    is_json_object,
+    object_value,
     parse_body,
     present_string,
     with_fields,
@@ -23,7 +22,6 @@ from arrears.functions.records import (
 from arrears.sources.feeds import with_arrival
 
 
-
 def arrival():
     """Arrival order of a feed row: file arrival time, then file name, then record number."""
     return F.struct("arrived_at", "source_file", "record_no")
@@ -46,16 +44,15 @@ def parse_feed(feed: DataFrame, feed_files: DataFrame, dataset: str) -> DataFram
         "body",
         parse_body(F.col("body")).alias("_v"),
     )
-    obj = is_json_object(F.col("body"), F.col("_v"))
-    flagged = parsed.select(
+    flagged = parsed.withColumn("_v", object_value(F.col("body"), F.col("_v"))).select(
         "dataset",
         "source_file",
         "record_no",
         "arrived_at",
         "body",
         F.md5("body").alias("content_id"),
-        obj.alias("is_object"),
-        F.when(obj, F.col("_v")).alias("_v"),
+        F.col("_v").isNotNull().alias("is_object"),
+        "_v",
     )
     typed = with_fields(flagged, "_v", dataset)
     record_id = F.when(F.col("is_object"), present_string(F.col("r")[DATASET_ID[dataset]]))
@@ -69,29 +66,26 @@ def distinct_bodies(parsed: DataFrame) -> DataFrame:
     """One row per record key and distinct body, at the body's first arrival.
 
     ``n_rows`` counts the feed rows carrying the body; all but the first are
-    re-deliveries.
+    re-deliveries.  Only keys, hashes and arrivals are moved.
     """
-    return parsed.groupBy("rec_key", "content_id").agg(
-        F.min(arrival()).alias("first_arrival"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.any_value("dataset").alias("dataset"),
-        F.any_value("record_id").alias("record_id"),
-        F.any_value("is_object").alias("is_object"),
-        F.any_value("r").alias("r"),
-    )
+    return parsed.groupBy("rec_key", "content_id").agg(F.min(arrival()).alias("first_arrival"), F.count(F.lit(1)).alias("n_rows"))
 
 
-def latest_versions(bodies: DataFrame) -> DataFrame:
-    """One row per record key: the distinct body that arrived last.
+def latest_versions(bodies: DataFrame, parsed: DataFrame) -> DataFrame:
+    """One row per record key: the distinct body that arrived last, with its fields.
 
     Adds n_versions (distinct bodies under the key), n_rows (feed rows under the
-    key) and first_seen (the earliest arrival of any of its bodies).
+    key) and first_seen (the earliest arrival of any of its bodies).  The fields
+    come from the ``parsed`` row where the chosen body first arrived.
     """
-    payload = F.struct("content_id", "first_arrival", "dataset", "record_id", "is_object", "r")
-    agg = bodies.groupBy("rec_key").agg(
-        F.max_by(payload, "first_arrival").alias("v"),
+    chosen = bodies.groupBy("rec_key").agg(
+        F.max(F.struct("first_arrival", "content_id")).alias("v"),
         F.count(F.lit(1)).alias("n_versions"),
         F.sum("n_rows").alias("n_rows"),
         F.min("first_arrival").alias("first_seen"),
+    ).select(
+        "rec_key", "v.*", "n_versions", "n_rows", "first_seen",
+        F.col("v.first_arrival.source_file").alias("source_file"), F.col("v.first_arrival.record_no").alias("record_no"),
     )
-    return agg.select("rec_key", "v.*", "n_versions", "n_rows", "first_seen")
+    fields = parsed.select("source_file", "record_no", "content_id", "dataset", "record_id", "is_object", "r")
+    return fields.join(chosen, ["source_file", "record_no", "content_id"]).drop("source_file", "record_no")

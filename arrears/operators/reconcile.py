@@ -90,7 +90,3 @@ class Reconciled:
 
     def criterion(self, which: int) -> DataFrame:
         return R.criterion_customers(self.settled, self.events, self.as_of, which, self.rules)
-
-    def violating_transactions(self) -> DataFrame:
-        """Settlement rows with a 0/1 violation flag for segment rates."""
-        return self.settled.withColumn("violating", F.col("has_violation").cast("int"))

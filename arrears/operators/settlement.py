@@ -161,7 +161,6 @@ def build_ledger(
         days_open.alias("open_days"),
         F.col("_seq").cast("int").alias("seq"),
         cum.cast(MONEY).alias("cumulative_paid"),
-        F.greatest(open_before, F.lit(0)).alias("_open_before"),
         F.when(is_pay, F.least(F.col("amount_paid"), F.greatest(open_before, F.lit(0)))).cast(MONEY).alias("applied"),
         (F.col("amount") - cum).cast(MONEY).alias("remaining"),
         pay_event.alias("payment_event"),

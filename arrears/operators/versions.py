@@ -1,144 +1,77 @@
 """Current-state tables of record versions, merged file by file in arrival order.
 
-The store keeps two Parquet tables under its folder:
-
-* ``bodies`` - one row per record ID and distinct body, with the arrival of
-  its first copy and the fields the current state reports.  It only ever
-  grows, one partition per applied batch.
-* ``applied`` - one row per applied file, one partition per batch.
-
-Applying a batch of files adds the bodies not seen before and logs the files.
-Re-applying a logged file changes nothing; re-running a batch whose log entry
-was never written recomputes the same partition, so a stop at any point is
-resumed by simply applying the remaining files again.  The current state is
-the last-arrived body per ID, so applying files one at a time or many at once
-gives the same table.
+The store keeps two Parquet tables under its folder, and each applied batch of
+files adds one partition to both:
+
+* ``bodies`` - one row per record ID and distinct body of the batch's files,
+  with the arrival of its first copy and the fields the current state reports;
+* ``applied`` - one row per applied file, written last.
+
+A file that is already logged is passed over.  After a stop between the two
+writes the files are simply applied again: copies of a body count once, at
+their earliest arrival, so neither a repeat nor the order or size of batches
+changes the current state.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from arrears.functions.records import DATASET_ID, string_value
 from arrears.functions.typing import clean_code
 from arrears.session import apply_runtime_conf
 
-BODY_SCHEMA = T.StructType(
-    [
-        T.StructField("record_id", T.StringType()),
-        T.StructField("content_id", T.StringType()),
-        T.StructField("arrived_at", T.TimestampType()),
-        T.StructField("source_file", T.StringType()),
-        T.StructField("record_no", T.IntegerType()),
-        T.StructField("status", T.StringType()),
-        T.StructField("batch", T.StringType()),
-    ]
-)
-APPLIED_SCHEMA = T.StructType(
-    [
-        T.StructField("source_file", T.StringType()),
-        T.StructField("arrived_at", T.TimestampType()),
-        T.StructField("batch", T.StringType()),
-    ]
-)
+BODY_SCHEMA = "record_id string, content_id string, arrived_at timestamp, source_file string, record_no int, status string"
+APPLIED_SCHEMA = "source_file string"
 
 
 class VersionStore:
+    """The versions of one dataset's records in a folder that outlives the session."""
+
     def __init__(self, spark: SparkSession, root: str, dataset: str):
         apply_runtime_conf(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.dataset = dataset
-
-    @property
-    def bodies_path(self) -> str:
-        return f"{self.root}/bodies"
-
-    @property
-    def applied_path(self) -> str:
-        return f"{self.root}/applied"
-
-    def _read(self, path: str, schema: T.StructType) -> DataFrame:
-        try:
-            return self.spark.read.schema(schema).parquet(path)
-        except Exception as exc:  # the table does not exist before the first batch
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
-            raise
+        # Empty first partitions, so that both tables can always be read.
+        for table, schema in (("bodies", BODY_SCHEMA), ("applied", APPLIED_SCHEMA)):
+            spark.createDataFrame([], schema).coalesce(1).write.mode("ignore").parquet(f"{self.root}/{table}/batch=none")
 
     def bodies(self) -> DataFrame:
-        return self._read(self.bodies_path, BODY_SCHEMA)
+        return self.spark.read.schema(BODY_SCHEMA).parquet(f"{self.root}/bodies")
 
     def applied(self) -> DataFrame:
-        return self._read(self.applied_path, APPLIED_SCHEMA)
-
-    def apply(self, parsed: DataFrame, files: list[str], batch: str) -> int:
-        """Merge the rows of ``files`` (parsed feed rows) as batch ``batch``; returns new files applied."""
-        logged = {r["source_file"] for r in self.applied().filter(F.col("batch") != batch).select("source_file").collect()}
-        todo = sorted(set(files) - logged)
-        if not todo:
-            return 0
-        todo_df = self.spark.createDataFrame([(f,) for f in todo], "source_file string")
-        rows = parsed.join(F.broadcast(todo_df), "source_file", "left_semi").filter(F.col("is_object"))
-        rid = string_value(F.col("r")[DATASET_ID[self.dataset]])
-        rows = rows.select(
-            rid.alias("record_id"), "content_id", "arrived_at", "source_file", "record_no",
+        return self.spark.read.schema(APPLIED_SCHEMA).parquet(f"{self.root}/applied")
+
+    def apply(self, parsed: DataFrame, files: DataFrame) -> None:
+        """Merge the parsed feed rows of those ``files`` (source_file) that aren't applied yet."""
+        batch = uuid.uuid4().hex
+        todo = files.select("source_file").distinct().join(self.applied(), "source_file", "left_anti")
+        record_id = string_value(F.col("r")[DATASET_ID[self.dataset]])
+        rows = parsed.join(todo, "source_file", "left_semi").filter("is_object").select(
+            record_id.alias("record_id"), "content_id", "arrived_at", "source_file", "record_no",
             clean_code(string_value(F.col("r")["status"])).alias("status"),
-        ).filter(F.col("record_id").isNotNull() & (F.col("record_id") != ""))
-        first = rows.groupBy("record_id", "content_id").agg(
-            F.min(F.struct("arrived_at", "source_file", "record_no", "status")).alias("f")
-        ).select("record_id", "content_id", "f.*")
-        earlier = self.bodies().filter(F.col("batch") != batch).select("record_id", "content_id")
-        new = first.join(earlier, ["record_id", "content_id"], "left_anti").withColumn("batch", F.lit(batch))
-        new.select(*[f.name for f in BODY_SCHEMA.fields if f.name != "batch"]).write.mode("overwrite").parquet(
-            f"{self.bodies_path}/batch={batch}"
-        )
-        files_df = parsed.join(F.broadcast(todo_df), "source_file", "left_semi").groupBy("source_file").agg(
-            F.min("arrived_at").alias("arrived_at")
-        )
-        files_df.write.mode("overwrite").parquet(f"{self.applied_path}/batch={batch}")
-        return len(todo)
+        ).filter("record_id != ''")
+        first = rows.groupBy("record_id", "content_id").agg(F.min(F.struct("arrived_at", "source_file", "record_no", "status")).alias("f"))
+        first.select("record_id", "content_id", "f.*").write.parquet(f"{self.root}/bodies/batch={batch}")
+        todo.write.parquet(f"{self.root}/applied/batch={batch}")
 
     def current(self) -> DataFrame:
         """One row per record ID: the latest body's status and file, version count and first arrival."""
-        b = self.bodies()
-        order = F.struct("arrived_at", "source_file", "record_no")
-        latest = F.struct("status", "source_file", "arrived_at")
-        agg = b.groupBy("record_id").agg(
-            F.max_by(latest, order).alias("last"),
-            F.min_by(F.col("status"), order).alias("first_status"),
-            F.count(F.lit(1)).cast("int").alias("n_versions"),
-            F.min("arrived_at").alias("first_arrived_at"),
+        first = self.bodies().groupBy("record_id", "content_id").agg(F.min(F.struct("arrived_at", "source_file", "record_no", "status")).alias("v"))
+        agg = first.groupBy("record_id").agg(
+            F.max("v").alias("last"), F.min("v").alias("first"), F.count(F.lit(1)).cast("int").alias("n_versions")
         )
         return agg.select(
-            "record_id", F.col("last.status").alias("status"), "first_status", "n_versions",
-            F.col("last.source_file").alias("current_file"), F.col("last.arrived_at").alias("arrived_at"),
-            "first_arrived_at",
+            "record_id", "last.status", F.col("first.status").alias("first_status"), "n_versions",
+            F.col("last.source_file").alias("current_file"), "last.arrived_at", F.col("first.arrived_at").alias("first_arrived_at"),
         )
 
 
-def merge_all(store: VersionStore, parsed: DataFrame, files_in_order: list[str], batch_size: int | None = None) -> DataFrame:
-    """Apply files in arrival order, ``batch_size`` files per batch (all at once by default)."""
-    size = batch_size or max(len(files_in_order), 1)
-    for start in range(0, len(files_in_order), size):
-        chunk = files_in_order[start : start + size]
-        store.apply(parsed, chunk, f"{start:09d}")
+def merge_versions(store: VersionStore, parsed: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """Apply every landed file that the store doesn't have yet and return the current state."""
+    store.apply(parsed, feed_files.filter(F.col("dataset") == store.dataset))
     return store.current()
-
-
-def files_in_arrival_order(feed_files: DataFrame, dataset: str) -> list[str]:
-    """Landed files of one dataset in arrival order (arrived_at, then source_file).
-
-    The manifest holds one row per file, far fewer than records; the list of
-    file names is what the driver schedules batches by.
-    """
-    rows = (
-        feed_files.filter(F.col("dataset") == dataset)
-        .groupBy("source_file").agg(F.min("arrived_at").alias("arrived_at"))
-        .orderBy("arrived_at", "source_file")
-        .select("source_file")
-        .collect()
-    )
-    return [r["source_file"] for r in rows]

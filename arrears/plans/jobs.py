@@ -25,36 +25,41 @@ from arrears.operators import ml as ML
 from arrears.operators import quality as Q
 from arrears.operators.ingest import Ingested, ingest
 from arrears.operators.reconcile import Reconciled
-from arrears.operators.versions import VersionStore, files_in_arrival_order, merge_all
+from arrears.operators.versions import VersionStore, merge_versions
 from arrears.plans import pipeline as P
 from arrears.plans.history import HistoryTable
 from arrears.plans.storage import ParquetStage, new_run_folder
 from arrears.session import apply_runtime_conf
 from arrears.sources.feeds import load_access_policy, load_feeds
 
-_SESSIONS: dict[tuple[int, str], Ingested] = {}
-_RECONCILED: dict[tuple[int, str, str], Reconciled] = {}
+# Results of this session by folder, each with the state of the folder they were made from.
+_INGESTED: dict[tuple[str, str], tuple[frozenset, Ingested]] = {}
+_RECONCILED: dict[tuple[str, str, str], tuple[Ingested, Reconciled]] = {}
 
-# Secrets come from the session configuration; the defaults only serve local trials.
-TOKEN_SECRET_CONF = "arrears.tokenSecret"
-DEFAULT_TOKEN_SECRET = "local-trial-secret"
+
+def input_state(spark: SparkSession, root: str) -> frozenset:
+    """Path, size and time of every file of the landed tables; no file is opened."""
+    paths = [f"{root.rstrip('/')}/{name}.parquet" for name in ("transaction_feed", "payment_feed", "feed_files")]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return frozenset(map(tuple, files.select("path", "length", "modificationTime").collect()))
 
 
 def ingested(spark: SparkSession, root: str) -> Ingested:
-    """The ingest of one folder, staged once per session under the shared work folder."""
+    """The ingest of one folder, staged once per session and again when its files have changed."""
     apply_runtime_conf(spark)
-    key = (id(spark), os.path.abspath(root))
-    if key not in _SESSIONS:
-        stage = ParquetStage(spark, new_run_folder(spark, "staged"))
-        _SESSIONS[key] = ingest(load_feeds(spark, root), stage)
-    return _SESSIONS[key]
+    key, state = (spark.sparkContext.applicationId, root.rstrip("/")), input_state(spark, root)
+    if key not in _INGESTED or _INGESTED[key][0] != state:
+        _INGESTED[key] = state, ingest(load_feeds(spark, root), ParquetStage(spark, new_run_folder(spark, "staged")))
+    return _INGESTED[key][1]
 
 
 def reconciled(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> Reconciled:
-    key = (id(spark), os.path.abspath(root), str(as_of))
-    if key not in _RECONCILED:
-        _RECONCILED[key] = Reconciled.of(ingested(spark, root), as_of)
-    return _RECONCILED[key]
+    """The reconciliation of one folder at ``as_of``, built once for each state of the folder."""
+    i = ingested(spark, root)
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), str(as_of))
+    if key not in _RECONCILED or _RECONCILED[key][0] is not i:
+        _RECONCILED[key] = i, Reconciled.of(i, as_of)
+    return _RECONCILED[key][1]
 
 
 def _parsed_both(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -62,8 +67,17 @@ def _parsed_both(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {"transactions": i.parsed_transactions, "payments": i.parsed_payments}
 
 
+def _configured(spark: SparkSession, setting: str, variable: str) -> str:
+    """A secret from the session's settings or the environment; there is no default."""
+    value = spark.conf.get(setting, None) or os.environ.get(variable)
+    if not value:
+        raise ValueError(f"set {setting} in the session or {variable} in the environment, or pass the secret")
+    return value
+
+
 def token_secret(spark: SparkSession) -> str:
-    return spark.conf.get(TOKEN_SECRET_CONF, DEFAULT_TOKEN_SECRET)
+    """The secret that tokens are made with."""
+    return _configured(spark, "arrears.tokenSecret", "ARREARS_TOKEN_SECRET")
 
 
 # -- ingest -------------------------------------------------------------------------
@@ -92,18 +106,20 @@ def file_completeness(spark: SparkSession, root: str) -> DataFrame:
     return Q.file_completeness(_parsed_both(spark, root), load_feeds(spark, root).feed_files)
 
 
-def merge_transaction_versions(spark: SparkSession, root: str) -> DataFrame:
-    return _merge_versions(spark, root, "transactions").withColumnRenamed("record_id", "transaction_id").drop("first_status")
+def merge_transaction_versions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The current version of every transaction; see ``_merge_versions`` for ``store``."""
+    return _merge_versions(spark, root, "transactions", store).withColumnRenamed("record_id", "transaction_id").drop("first_status")
 
 
-def merge_payment_versions(spark: SparkSession, root: str) -> DataFrame:
-    return _merge_versions(spark, root, "payments").withColumnRenamed("record_id", "payment_id").drop("first_arrived_at")
+def merge_payment_versions(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """The current version of every payment; see ``_merge_versions`` for ``store``."""
+    return _merge_versions(spark, root, "payments", store).withColumnRenamed("record_id", "payment_id").drop("first_arrived_at")
 
 
-def _merge_versions(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    store = VersionStore(spark, new_run_folder(spark, f"versions-{dataset}"), dataset)
-    files = files_in_arrival_order(load_feeds(spark, root).feed_files, dataset)
-    return merge_all(store, ingested(spark, root).parsed(dataset), files)
+def _merge_versions(spark: SparkSession, root: str, dataset: str, store: str | None) -> DataFrame:
+    """Merge the files that the folder ``store`` doesn't have yet; a new folder by default."""
+    versions = VersionStore(spark, store or new_run_folder(spark, f"versions-{dataset}"), dataset)
+    return merge_versions(versions, ingested(spark, root).parsed(dataset), load_feeds(spark, root).feed_files)
 
 
 # -- per-record checks ----------------------------------------------------------------
@@ -235,36 +251,36 @@ def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
 # -- reconciliation and classification ---------------------------------------------------
 
 
-def settle_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return reconciled(spark, root).settlements
+def settle_transactions(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return reconciled(spark, root, as_of).settlements
 
 
-def delay_events(spark: SparkSession, root: str) -> DataFrame:
-    return reconciled(spark, root).events
+def delay_events(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return reconciled(spark, root, as_of).events
 
 
-def customer_delinquency(spark: SparkSession, root: str) -> DataFrame:
-    return reconciled(spark, root).customers
+def customer_delinquency(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return reconciled(spark, root, as_of).customers
 
 
-def delinquency_rate(spark: SparkSession, root: str) -> DataFrame:
-    return reconciled(spark, root).rate
+def delinquency_rate(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return reconciled(spark, root, as_of).rate
 
 
-def delinquent_customer_violations(spark: SparkSession, root: str) -> DataFrame:
-    return reconciled(spark, root).violations
+def delinquent_customer_violations(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return reconciled(spark, root, as_of).violations
 
 
-def criterion_1_customers(spark: SparkSession, root: str) -> DataFrame:
-    return reconciled(spark, root).criterion(1)
+def criterion_1_customers(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return reconciled(spark, root, as_of).criterion(1)
 
 
-def criterion_2_customers(spark: SparkSession, root: str) -> DataFrame:
-    return reconciled(spark, root).criterion(2)
+def criterion_2_customers(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return reconciled(spark, root, as_of).criterion(2)
 
 
-def running_balance(spark: SparkSession, root: str) -> DataFrame:
-    return reconciled(spark, root).running.select(
+def running_balance(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return reconciled(spark, root, as_of).running.select(
         "transaction_id", "payment_id", "seq", "payment_date", "amount_paid", "cumulative_paid", "applied", "remaining"
     )
 
@@ -274,82 +290,82 @@ def installment_gaps(spark: SparkSession, root: str) -> DataFrame:
     return AN.installment_gaps(i.payments, i.transactions)
 
 
-def customer_behavior(spark: SparkSession, root: str) -> DataFrame:
-    return AN.customer_behavior(reconciled(spark, root).settled)
+def customer_behavior(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return AN.customer_behavior(reconciled(spark, root, as_of).settled)
 
 
-def payment_scenarios(spark: SparkSession, root: str) -> DataFrame:
-    return AN.payment_scenarios(reconciled(spark, root).settled)
+def payment_scenarios(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return AN.payment_scenarios(reconciled(spark, root, as_of).settled)
 
 
-def delay_distribution(spark: SparkSession, root: str) -> DataFrame:
-    return AN.delay_distribution(reconciled(spark, root).events)
+def delay_distribution(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return AN.delay_distribution(reconciled(spark, root, as_of).events)
 
 
-def delay_buckets(spark: SparkSession, root: str) -> DataFrame:
-    return AN.delay_buckets(reconciled(spark, root).events)
+def delay_buckets(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return AN.delay_buckets(reconciled(spark, root, as_of).events)
 
 
-def overpayments(spark: SparkSession, root: str) -> DataFrame:
-    return AN.overpayments(reconciled(spark, root).settled)
+def overpayments(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return AN.overpayments(reconciled(spark, root, as_of).settled)
 
 
-def partial_payment_impact(spark: SparkSession, root: str) -> DataFrame:
-    return AN.partial_payment_impact(reconciled(spark, root).settled)
+def partial_payment_impact(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return AN.partial_payment_impact(reconciled(spark, root, as_of).settled)
 
 
-def early_payment_risk(spark: SparkSession, root: str) -> DataFrame:
-    r = reconciled(spark, root)
+def early_payment_risk(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    r = reconciled(spark, root, as_of)
     return AN.early_payment_risk(r.settled, r.customers)
 
 
-def delinquency_by_method(spark: SparkSession, root: str) -> DataFrame:
-    r = reconciled(spark, root)
+def delinquency_by_method(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    r = reconciled(spark, root, as_of)
     return AN.delinquency_by_method(r.settled, r.running)
 
 
-def delinquency_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return AN.delinquency_by_category(reconciled(spark, root).settled)
+def delinquency_by_category(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return AN.delinquency_by_category(reconciled(spark, root, as_of).settled)
 
 
-def delinquency_by_channel(spark: SparkSession, root: str) -> DataFrame:
-    return AN.delinquency_by_channel(reconciled(spark, root).settled)
+def delinquency_by_channel(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return AN.delinquency_by_channel(reconciled(spark, root, as_of).settled)
 
 
-def delinquency_by_amount(spark: SparkSession, root: str) -> DataFrame:
-    return AN.delinquency_by_amount(reconciled(spark, root).settled)
+def delinquency_by_amount(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return AN.delinquency_by_amount(reconciled(spark, root, as_of).settled)
 
 
-def delinquency_by_sales_rep(spark: SparkSession, root: str) -> DataFrame:
-    return AN.delinquency_by_sales_rep(reconciled(spark, root).settled)
+def delinquency_by_sales_rep(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return AN.delinquency_by_sales_rep(reconciled(spark, root, as_of).settled)
 
 
-def delinquency_score(spark: SparkSession, root: str) -> DataFrame:
-    return AN.delinquency_score(reconciled(spark, root).settled)
+def delinquency_score(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return AN.delinquency_score(reconciled(spark, root, as_of).settled)
 
 
-def customer_ltv(spark: SparkSession, root: str) -> DataFrame:
-    return AN.customer_ltv(reconciled(spark, root).running)
+def customer_ltv(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return AN.customer_ltv(reconciled(spark, root, as_of).running)
 
 
-def delinquency_cube(spark: SparkSession, root: str) -> DataFrame:
-    return AN.delinquency_cube(reconciled(spark, root).settled)
+def delinquency_cube(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return AN.delinquency_cube(reconciled(spark, root, as_of).settled)
 
 
-def aging_report(spark: SparkSession, root: str) -> DataFrame:
-    return AN.aging_report(reconciled(spark, root).settled, DEFAULT_AS_OF)
+def aging_report(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return AN.aging_report(reconciled(spark, root, as_of).settled, as_of)
 
 
-def cohort_delinquency(spark: SparkSession, root: str) -> DataFrame:
-    return AN.cohort_delinquency(reconciled(spark, root).customers_with_anchor)
+def cohort_delinquency(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return AN.cohort_delinquency(reconciled(spark, root, as_of).customers_with_anchor)
 
 
-def customer_statement(spark: SparkSession, root: str) -> DataFrame:
-    return AN.customer_statement(reconciled(spark, root).settled)
+def customer_statement(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return AN.customer_statement(reconciled(spark, root, as_of).settled)
 
 
-def days_late_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return AN.days_late_quantiles(reconciled(spark, root).running)
+def days_late_quantiles(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return AN.days_late_quantiles(reconciled(spark, root, as_of).running)
 
 
 # -- several evaluation dates ------------------------------------------------------------------
@@ -362,7 +378,7 @@ def _month_end_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_delinquency_trend(spark: SparkSession, root: str) -> DataFrame:
-    return H.delinquency_trend(_month_end_classes(spark, root))
+    return H.delinquency_trend(_month_end_classes(spark, root), H.month_ends(2024))
 
 
 def delinquency_history(spark: SparkSession, root: str) -> DataFrame:
@@ -374,7 +390,7 @@ def delinquency_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roll_rates(spark: SparkSession, root: str) -> DataFrame:
-    return H.roll_rates(_month_end_classes(spark, root))
+    return H.roll_rates(_month_end_classes(spark, root), H.month_ends(2024))
 
 
 def delinquency_changes(
@@ -384,25 +400,28 @@ def delinquency_changes(
 
 
 def delinquency_features(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
-    return ML.delinquency_features(ingested(spark, root), cutoff)
+    return ML.delinquency_features(reconciled(spark, root, cutoff), reconciled(spark, root, ML.add_months(cutoff, 6)))
 
 
 def predict_delinquency(spark: SparkSession, root: str) -> DataFrame:
-    features = delinquency_features(spark, root)
-    model = ML.train_model(features)
-    model.write().overwrite().save(new_run_folder(spark, "delinquency-model"))
-    return ML.score(model, features)
+    """Scores of the test customers; the model is saved with its area under the ROC curve."""
+    features = ingested(spark, root).stage(delinquency_features(spark, root), "features")
+    model = ML.train_model(features.filter("split = 'train'"))
+    scored = ML.score(model, features.filter("split = 'test'"))
+    ML.save_model(model, scored, new_run_folder(spark, "delinquency-model"))
+    return scored
 
 
 # -- the whole run, publishing, export ----------------------------------------------------------
 
 
-def delinquency_run(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return P.run_pipeline(spark, root, new_run_folder(spark, "delinquency-run"), as_of)
+def delinquency_run(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Write and publish all results at ``as_of``; returns the run's summary."""
+    return P.run_on(ingested(spark, root), new_run_folder(spark, "delinquency-run"), as_of, policy=load_access_policy(spark, root))
 
 
-def publish_tables(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    P.run_pipeline(spark, root, new_run_folder(spark, "delinquency-run"), as_of)
+def publish_tables(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    delinquency_run(spark, root, as_of)
     return P.published_tables(spark)
 
 
@@ -424,13 +443,21 @@ def column_tags(spark: SparkSession, root: str) -> DataFrame:
     return G.column_tags(spark, load_access_policy(spark, root))
 
 
-def role_view(spark: SparkSession, root: str, role: str = "analyst") -> DataFrame:
-    return G.role_view(ingested(spark, root).payments, load_access_policy(spark, root), "payments", role, token_secret(spark))
+def role_view(spark: SparkSession, root: str, role: str = "analyst", secret: str | None = None) -> DataFrame:
+    secret = secret or token_secret(spark)
+    return G.role_view(ingested(spark, root).payments, load_access_policy(spark, root), "payments", role, secret)
+
+
+def publish_role_views(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
+    """One SQL view per dataset and role of the policy, and what each lets its role see."""
+    i, policy = ingested(spark, root), load_access_policy(spark, root)
+    accepted = {"transactions": i.transactions, "payments": i.payments}
+    return G.publish_role_views(accepted, policy, secret or token_secret(spark))
 
 
-def pseudonymize_ids(spark: SparkSession, root: str) -> DataFrame:
+def pseudonymize_ids(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
     i = ingested(spark, root)
-    return G.pseudonymize_ids(i.transactions, i.payments, token_secret(spark))
+    return G.pseudonymize_ids(i.transactions, i.payments, secret or token_secret(spark))
 
 
 def mask_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -438,16 +465,17 @@ def mask_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encrypt_columns(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
-    """Ciphers under ``key``; without one, a fresh random key that is never stored."""
-    return G.encrypt_columns(ingested(spark, root).payments, key or os.urandom(32))
+    """Ciphers under the 32-byte ``key``, by default the session's (hexadecimal) encryption key."""
+    key = key or bytes.fromhex(_configured(spark, "arrears.encryptionKey", "ARREARS_ENCRYPTION_KEY"))
+    return G.encrypt_columns(ingested(spark, root).payments, key)
 
 
 # -- added results ---------------------------------------------------------------------------
 
 
-def statement_lines(spark: SparkSession, root: str) -> DataFrame:
+def statement_lines(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """The customer statement one row per customer and collectible transaction."""
-    return AN.statement_lines(reconciled(spark, root).settled)
+    return AN.statement_lines(reconciled(spark, root, as_of).settled)
 
 
 def row_accounting(spark: SparkSession, root: str) -> DataFrame:

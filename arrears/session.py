@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SESSION_CONF = {
@@ -14,11 +17,9 @@ SESSION_CONF = {
     # The jobs build wide expression trees; capturing a Python call site for
     # every column expression multiplies the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Inferring constraints over the many aliased CASE expressions of the
-    # record typing grows combinatorially; none of the plans need it.
-    "spark.sql.constraintPropagation.enabled": "false",
 }
-RUNTIME_CONF = ("spark.sql.constraintPropagation.enabled", "spark.sql.session.timeZone")
+TIME_ZONE = "spark.sql.session.timeZone"
+CONSTRAINTS = "spark.sql.constraintPropagation.enabled"
 
 
 def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
@@ -28,9 +29,24 @@ def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
 
 
 def apply_runtime_conf(spark: SparkSession) -> None:
-    """Set the SQL settings the jobs rely on in an already running session."""
-    for key in RUNTIME_CONF:
-        spark.conf.set(key, SESSION_CONF[key])
+    """Set the time zone the jobs rely on in an already running session."""
+    spark.conf.set(TIME_ZONE, SESSION_CONF[TIME_ZONE])
+
+
+@contextmanager
+def typing_plans(spark: SparkSession) -> Iterator[None]:
+    """Plan wide record typing quickly while a table is written.
+
+    Inferring constraints over its many aliased CASE expressions grows
+    combinatorially.  The setting is put back afterwards, so that all other
+    queries of the session keep the filters inferred from it.
+    """
+    before = spark.conf.get(CONSTRAINTS)
+    spark.conf.set(CONSTRAINTS, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(CONSTRAINTS, before)
 
 
 def shared_checkpoint_dir(spark: SparkSession) -> str | None:

@@ -12,26 +12,7 @@ import json
 import pytest
 
 from arrears.plans import jobs
-
-
-def tx(cust, tid, amount=1000.0, td="2024-09-01", dd="2024-10-01", terms="30_days", status="pending", **extra):
-    body = {
-        "transaction_id": tid, "customer_id": cust, "amount": amount, "currency": "BRL",
-        "transaction_date": td, "due_date": dd, "payment_terms": terms, "status": status,
-        "metadata": {"product_category": "books", "sales_rep": "rep_001", "channel": "online", "discount_applied": 0, "installments": 1},
-    }
-    body.update(extra)
-    return json.dumps(body)
-
-
-def pay(cust, tid, pid, date, amount=1000.0, status="completed", **extra):
-    body = {
-        "payment_id": pid, "transaction_id": tid, "customer_id": cust, "amount_paid": amount, "currency": "BRL",
-        "payment_date": date, "payment_method": "pix", "payment_type": "full", "status": status,
-        "metadata": {"processor": "acme", "fee_amount": 10.0, "reference_number": "ref_123456", "ip_address": None, "user_agent": None},
-    }
-    body.update(extra)
-    return json.dumps(body)
+from tests.helpers import pay, tx
 
 
 TRANSACTIONS = [

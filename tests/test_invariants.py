@@ -1,12 +1,14 @@
 """Laws the results obey on the test tables, whatever the data holds."""
 
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.operators import governance as G
-from arrears.operators.versions import VersionStore, files_in_arrival_order, merge_all
+from arrears.operators.versions import VersionStore, merge_versions
 from arrears.plans import jobs
 from arrears.plans import pipeline as P
 from arrears.plans.history import HistoryTable
@@ -68,16 +70,21 @@ def test_violations_match_customer_counts(spark, root):
     assert v.count() == c.count()
 
 
-def test_version_merge_order_and_idempotence(spark, root, tmp_path):
+def test_versions_resume_with_the_remaining_files(spark, root, tmp_path):
     feeds = load_feeds(spark, root)
     parsed = jobs.ingested(spark, root).parsed("payments")
-    files = files_in_arrival_order(feeds.feed_files, "payments")
-    one_by_one = merge_all(VersionStore(spark, str(tmp_path / "a"), "payments"), parsed, files, batch_size=1)
-    at_once_store = VersionStore(spark, str(tmp_path / "b"), "payments")
-    at_once = merge_all(at_once_store, parsed, files)
-    assert sorted(one_by_one.collect()) == sorted(at_once.collect())
-    assert at_once_store.apply(parsed, files, "again") == 0
-    assert sorted(at_once_store.current().collect()) == sorted(at_once.collect())
+    files = feeds.feed_files.filter("dataset = 'payments'").select("source_file").distinct()
+    whole = sorted(merge_versions(VersionStore(spark, str(tmp_path / "a"), "payments"), parsed, feeds.feed_files).collect())
+    # Two stops, files in no order, one of them applied twice, and a new store object each time.
+    part = F.pmod(F.xxhash64("source_file"), F.lit(3))
+    for chosen in (part == 2, part == 0, part == 0):
+        VersionStore(spark, str(tmp_path / "b"), "payments").apply(parsed, files.filter(chosen))
+    again = VersionStore(spark, str(tmp_path / "b"), "payments")
+    assert sorted(again.current().collect()) != whole
+    assert sorted(merge_versions(again, parsed, feeds.feed_files).collect()) == whole
+    stored = jobs.merge_payment_versions(spark, root, str(tmp_path / "b"))
+    assert stored.count() == len(whole)
+    assert again.applied().groupBy("source_file").count().filter("count > 1").isEmpty()
 
 
 def test_export_round_trip(spark, root, tmp_path):
@@ -176,6 +183,6 @@ def test_many_dates_in_one_pass_equal_one_date_at_a_time(spark, root):
     from arrears.operators import history as H
 
     dates = H.month_ends(2024)
-    one_by_one = H.classify_at(lambda d: jobs.reconciled(spark, root, d), dates)
+    one_by_one = reduce(DataFrame.unionByName, [jobs.reconciled(spark, root, d).customers for d in dates])
     at_once = H.classify_many(jobs.reconciled(spark, root, dates[-1]).ledger, dates)
     assert sorted(one_by_one.collect()) == sorted(at_once.collect())
