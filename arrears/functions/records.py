@@ -77,13 +77,18 @@ def parse_body(body: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
 
 
-def object_value(body: Column, parsed: Column) -> Column:
-    """The record as a VARIANT when the body is exactly one JSON object, else null."""
-    value = F.variant_get(parsed, "$[0]", "variant")
+def sole_value(body: Column, parsed: Column) -> Column:
+    """The body's value as a VARIANT when the body is exactly one JSON value, else null."""
     alone = F.variant_get(parsed, "$[1]", "variant").isNull()
     # A bracket of the body's own could close the array early; inside braces it is an error.
-    closed = F.when(body.rlike(r"\}\s*\]"), F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()).otherwise(True)
-    return F.when(F.schema_of_variant(value).startswith("OBJECT") & alone & closed, value)
+    closed = F.when(body.contains("]"), F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull()).otherwise(True)
+    return F.when(alone & closed, F.variant_get(parsed, "$[0]", "variant"))
+
+
+def object_value(body: Column, parsed: Column) -> Column:
+    """The record as a VARIANT when the body is exactly one JSON object, else null."""
+    value = sole_value(body, parsed)
+    return F.when(F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
 def kind_from_schema(value: Column, schema: Column) -> Column:

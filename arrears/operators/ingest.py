@@ -275,6 +275,14 @@ class Ingested:
     def parsed_payments(self) -> DataFrame:
         return self.stage(parse_feed(self.feeds.payment_feed, self.feeds.feed_files, "payments"), "parsed_payments")
 
+    def known_on(self, day: str) -> "Ingested":
+        """The ingest as it would have come out of the files that had arrived by the end of ``day`` (UTC)."""
+        then = Ingested(self.feeds, self.stage)
+        arrived = F.col("arrived_at") < F.date_add(F.lit(day).cast("date"), 1)
+        then.parsed_transactions = self.parsed_transactions.filter(arrived)
+        then.parsed_payments = self.parsed_payments.filter(arrived)
+        return then
+
     def parsed(self, dataset: str) -> DataFrame:
         return self.parsed_transactions if dataset == "transactions" else self.parsed_payments
 

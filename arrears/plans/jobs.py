@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +20,20 @@ from arrears.config import DEFAULT_AS_OF
 from arrears.operators import accepted as A
 from arrears.operators import analytics as AN
 from arrears.operators import checks as C
+from arrears.operators import collections as CO
 from arrears.operators import governance as G
 from arrears.operators import history as H
 from arrears.operators import ml as ML
 from arrears.operators import quality as Q
 from arrears.operators.ingest import Ingested, ingest
 from arrears.operators.reconcile import Reconciled
+from arrears.operators.rules import CUSTOMER_COLUMNS
 from arrears.operators.versions import VersionStore, merge_versions
 from arrears.plans import pipeline as P
 from arrears.plans.history import HistoryTable
 from arrears.plans.storage import ParquetStage, new_run_folder
 from arrears.session import apply_runtime_conf
+from arrears.sources.arrays import feeds_of, load_array_files, rejected_files
 from arrears.sources.feeds import load_access_policy, load_feeds
 
 # Results of this session by folder, each with the state of the folder they were made from.
@@ -417,7 +421,7 @@ def predict_delinquency(spark: SparkSession, root: str) -> DataFrame:
 
 def delinquency_run(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     """Write and publish all results at ``as_of``; returns the run's summary."""
-    return P.run_on(ingested(spark, root), new_run_folder(spark, "delinquency-run"), as_of, policy=load_access_policy(spark, root))
+    return P.run_on(ingested(spark, root), new_run_folder(spark, "delinquency-run"), as_of, policy=load_access_policy(spark, root))["delinquency_summary"]
 
 
 def publish_tables(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
@@ -481,3 +485,36 @@ def statement_lines(spark: SparkSession, root: str, as_of: dt.date | str = DEFAU
 def row_accounting(spark: SparkSession, root: str) -> DataFrame:
     """Feed rows per dataset and state: accepted, quarantined, superseded, duplicate."""
     return ingested(spark, root).accounting
+
+
+def collection_curves(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    r = reconciled(spark, root, as_of)
+    return CO.collection_curves(r.settled, r.running, as_of)
+
+
+def match_orphan_payments(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return CO.match_orphan_payments(ingested(spark, root).typed_payments, reconciled(spark, root, as_of).settled, as_of)
+
+
+def delinquency_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """The rates of 2024's month ends as reported then, from the files that had arrived, and as known now."""
+    i, dates = ingested(spark, root), H.month_ends(2024)
+    reported = [Reconciled.of(i.known_on(str(d)), d).customers for d in dates]
+    return H.restatement(reduce(DataFrame.unionByName, reported), _month_end_classes(spark, root), dates)
+
+
+def schema_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return Q.schema_inventory(_parsed_both(spark, root), load_access_policy(spark, root))
+
+
+def array_files_run(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """The whole job on files that hold JSON arrays; returns the customers, publishes all tables in ``exports``."""
+    return run_array_files(load_array_files(spark, root), new_run_folder(spark, "array-files-run"), as_of)
+
+
+def run_array_files(files: DataFrame, out: str, as_of: dt.date | str = DEFAULT_AS_OF, database: str = "exports") -> DataFrame:
+    spark = files.sparkSession
+    apply_runtime_conf(spark)
+    rejected_files(files).write.parquet(f"{out}/rejected_files")
+    tables = P.run_on(ingest(feeds_of(files), ParquetStage(spark, f"{out}/staged")), out, as_of, database=database)
+    return tables["customer_delinquency"].select(*CUSTOMER_COLUMNS)
