@@ -25,13 +25,14 @@ from arrears.operators import governance as G
 from arrears.operators import history as H
 from arrears.operators import ml as ML
 from arrears.operators import quality as Q
+from arrears.operators import release as RE
 from arrears.operators.ingest import Ingested, ingest
 from arrears.operators.reconcile import Reconciled
 from arrears.operators.rules import CUSTOMER_COLUMNS
 from arrears.operators.versions import VersionStore, merge_versions
 from arrears.plans import pipeline as P
 from arrears.plans.history import HistoryTable
-from arrears.plans.storage import ParquetStage, new_run_folder
+from arrears.plans.storage import ParquetStage, materialize, new_run_folder
 from arrears.session import apply_runtime_conf
 from arrears.sources.arrays import feeds_of, load_array_files, rejected_files
 from arrears.sources.feeds import load_access_policy, load_feeds
@@ -496,6 +497,12 @@ def match_orphan_payments(spark: SparkSession, root: str, as_of: dt.date | str =
     return CO.match_orphan_payments(ingested(spark, root).typed_payments, reconciled(spark, root, as_of).settled, as_of)
 
 
+def anonymized_release(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, k: int = 5) -> DataFrame:
+    """Transactions in groups of at least ``k`` customers, written to a folder of their own."""
+    release = RE.anonymized_release(reconciled(spark, root, as_of).settled, k, ingested(spark, root).stage)
+    return materialize(release, spark, new_run_folder(spark, "anonymized-release"))
+
+
 def delinquency_restatement(spark: SparkSession, root: str) -> DataFrame:
     """The rates of 2024's month ends as reported then, from the files that had arrived, and as known now."""
     i, dates = ingested(spark, root), H.month_ends(2024)

@@ -37,6 +37,17 @@ def test_lost_payments(spark, root):
     assert found == {"p3": (1, "matched", "t3"), "p4": (2, "ambiguous", None), "p5": (0, "none", None)}
 
 
+def test_release_groups_are_large_enough(spark, root, data_dir):
+    everybody = jobs.anonymized_release(spark, root, k=1)
+    assert {r["level"] for r in everybody.collect()} == {0}
+    found = [tuple(r) for r in jobs.anonymized_release(spark, root, k=4).collect()]
+    # No month has debts of four customers, so the groups are merged until months are left out.
+    assert found == [(3, "BRL", "low", None, None, None, 6, 5)]
+    large = f"{data_dir}/sf0.01"
+    released = jobs.anonymized_release(spark, large).agg({"n_transactions": "sum"}).first()[0]
+    assert 0 < released <= jobs.settle_transactions(spark, large).count()
+
+
 def test_restated_rates(spark, tmp_path):
     folder = land(spark, str(tmp_path / "in"), [tx("a", "t1", td="2024-01-05", dd="2024-01-10")], [pay("a", "t1", "p1", "2024-01-09")])
     rows = jobs.delinquency_restatement(spark, folder).orderBy("as_of").collect()
