@@ -10,7 +10,7 @@ more than the texts themselves.  Instead:
    less than a window's true count, so a window whose counter shows one occurs
    once.
 2. A second pass sends on only the windows whose counter shows two or more, and
-   groups them exactly, by 128 bits of hash, to find the smallest document ID.
+   groups them exactly, by 96 bits of hash, to find the smallest document ID.
 
 The sketch has a fixed size, whatever the corpus.  On a corpus too large for it
 more windows pass the filter, up to all of them, and the result stays the same.
@@ -21,7 +21,9 @@ are.  Whether a window repeats is judged on the texts as they come in.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -110,8 +112,23 @@ def _flushed(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarr
         yield tuple(map(np.concatenate, zip(*kept)))
 
 
-def repeated_counters(texts: DataFrame, width: int, sketch_bits: int = SKETCH_BITS) -> tuple[np.ndarray, int]:
-    """One bit per counter of the merged sketch, set where it shows two or more, and how many windows those have."""
+class RepeatedCounters:
+    """Which counters of a sketch show two or more: a bit each, compressed in slices until a task needs them."""
+
+    def __init__(self, slices: list[bytes], windows: int):
+        self.slices = slices
+        self.windows = windows
+
+    @cached_property
+    def bits(self) -> np.ndarray:
+        return np.frombuffer(b"".join(map(zlib.decompress, self.slices)), np.uint8)
+
+    def __getstate__(self) -> dict:
+        return {"slices": self.slices, "windows": self.windows}
+
+
+def repeated_counters(texts: DataFrame, width: int, sketch_bits: int = SKETCH_BITS) -> RepeatedCounters:
+    """Sketch all windows and tell which counters show two or more, and how many windows these counted."""
     slice_bits = min(SLICE_BITS, sketch_bits)
     slices = 1 << (sketch_bits - slice_bits)
 
@@ -128,15 +145,12 @@ def repeated_counters(texts: DataFrame, width: int, sketch_bits: int = SKETCH_BI
         for (cells,) in _flushed((_unpacked(part.as_py()),) for part in sketches["cells"]):
             counts += np.bincount(cells - (number << slice_bits), minlength=1 << slice_bits).astype(np.uint32)
         schema = pa.schema([("slice", pa.int32()), ("windows", pa.int64()), ("repeated", pa.binary())])
-        return pa.table({"slice": [number], "windows": [int(counts[counts > 1].sum())], "repeated": [np.packbits(counts > 1).tobytes()]}, schema)
+        return pa.table({"slice": [number], "windows": [int(counts[counts > 1].sum())], "repeated": [zlib.compress(np.packbits(counts > 1), 1)]}, schema)
 
     merged = texts.mapInArrow(sketch, "slice int, cells binary").groupBy("slice").applyInArrow(merge, "slice int, windows long, repeated binary")
-    bits, windows = np.zeros(1 << (sketch_bits - 3), np.uint8), 0
-    size = len(bits) // slices
-    for row in merged.collect():  # never more than the sketch's fixed size
-        bits[row["slice"] * size : (row["slice"] + 1) * size] = np.frombuffer(row["repeated"], np.uint8)
-        windows += row["windows"]
-    return bits, windows
+    empty = zlib.compress(bytes(1 << (slice_bits - 3)), 1)
+    found = {row["slice"]: row for row in merged.collect()}  # one bit per counter at most, whatever the corpus
+    return RepeatedCounters([bytes(found[i]["repeated"]) if i in found else empty for i in range(slices)], sum(row["windows"] for row in found.values()))
 
 
 def _packed(cells: np.ndarray) -> bytes:
@@ -158,6 +172,21 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return int.from_bytes(packed[:4], "little") + np.concatenate([[0], totals])
 
 
+def _grouped(keys: np.ndarray) -> list[np.ndarray]:
+    """For each value of ``keys``, where it stands."""
+    order = np.argsort(keys, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(keys[order])) + 1) if len(keys) else []
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """Small numbers as all their lowest bytes, then all the next ones: mostly zeros, which Spark's shuffle compresses."""
+    return numbers.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+
+
 def _later(first: np.ndarray, second: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which windows also start in a text with a smaller ID."""
     order = np.lexsort((ids, second, first))
@@ -179,46 +208,53 @@ def _by_document(ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
 
 
 def repeated_windows(texts: DataFrame, width: int = WINDOW_WORDS, sketch_bits: int = SKETCH_BITS) -> DataFrame:
-    """Windows that also start in a document with a smaller ID: doc_id, places (rows of uint32 word numbers).
+    """Windows that also start in a document with a smaller ID: doc_id, places (uint32 word numbers).
 
-    A document may have several rows.  A task settles its own repeats, so a
-    window that stands in very many documents leaves each task once at most.
+    A task settles its own repeats, so a window that stands in very many
+    documents leaves each task once at most.  Windows are brought together by
+    hash to be settled, and then by document.
     """
-    bits, windows = repeated_counters(texts, width, sketch_bits)
-    repeated = texts.sparkSession.sparkContext.broadcast(bits)
-    shards = windows // SHARD_WINDOWS + 1
+    counters = repeated_counters(texts, width, sketch_bits)
+    repeated = texts.sparkSession.sparkContext.broadcast(counters)
+    shards = counters.windows // SHARD_WINDOWS + 1
 
     def counted_twice(part: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
         cells = part[0] >> np.uint64(64 - sketch_bits)
-        chosen = (repeated.value[cells >> np.uint64(3)] << (cells & np.uint64(7)).astype(np.uint8) & 128) > 0
+        chosen = (repeated.value.bits[cells >> np.uint64(3)] << (cells & np.uint64(7)).astype(np.uint8) & 128) > 0
         return tuple(values[chosen] for values in part)
 
     names = ("first", "second", "ids", "places")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, second, ids, places in _flushed(map(counted_twice, _gathered(batches, width))):
-            later = _later(first, second, ids)
+            later = _later(first, second.astype(np.uint32), ids)
             group = (second % np.uint64(shards)).astype(np.int64) * 2 + later
-            order = np.argsort(group, kind="stable")
-            bounds = np.append(np.flatnonzero(np.append(True, np.diff(group[order]) != 0)), len(order)) if len(order) else []
-            for a, b in zip(bounds, bounds[1:]):
-                rows = order[a:b]
+            for rows in _grouped(group):
                 shard, settled = divmod(int(group[rows[0]]), 2)
-                values = (np.zeros(0) if settled else first[rows], np.zeros(0) if settled else second[rows], ids[rows], places[rows].astype(np.uint32))
-                yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "settled": pa.array([bool(settled)]), **{n: pa.array([v.tobytes()], pa.binary()) for n, v in zip(names, values)}})
+                hashed = rows[:0] if settled else rows
+                values = first[hashed].tobytes(), second[hashed].astype(np.uint32).tobytes(), ids[rows].tobytes(), _planes(places[rows])
+                yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "settled": pa.array([bool(settled)]), **{n: pa.array([v], pa.binary()) for n, v in zip(names, values)}})
 
     def settle(sent: pa.Table) -> pa.Table:
         def column(name: str, kind: type, settled: bool) -> np.ndarray:
-            rows = sent.filter(pc.equal(sent["settled"], settled))
-            return np.frombuffer(b"".join(rows[name].to_pylist()), kind)
+            values = sent.filter(pc.equal(sent["settled"], settled))[name].to_pylist()
+            return np.concatenate([np.zeros(0, kind), *(_from_planes(v) if name == "places" else np.frombuffer(v, kind) for v in values)])
 
         ids, places = column("ids", np.int64, False), column("places", np.uint32, False)
-        later = _later(column("first", np.uint64, False), column("second", np.uint64, False), ids)
-        known = column("ids", np.int64, True), column("places", np.uint32, True)
-        return pa.Table.from_batches([_by_document(np.concatenate([ids[later], known[0]]), np.concatenate([places[later], known[1]]))])
+        later = _later(column("first", np.uint64, False), column("second", np.uint32, False), ids)
+        ids = np.concatenate([ids[later], column("ids", np.int64, True)])
+        places = np.concatenate([places[later], column("places", np.uint32, True)])
+        part = (_scrambled(ids.view(np.uint64)) % np.uint64(shards)).astype(np.int64)
+        groups = _grouped(part)
+        return pa.table({"part": pa.array([part[g[0]] for g in groups], pa.int32()), "ids": pa.array([ids[g].tobytes() for g in groups], pa.binary()), "places": pa.array([_planes(places[g]) for g in groups], pa.binary())})
+
+    def gather(settled: pa.Table) -> pa.Table:
+        ids = np.frombuffer(b"".join(settled["ids"].to_pylist()), np.int64)
+        return pa.Table.from_batches([_by_document(ids, np.concatenate([_from_planes(p) for p in settled["places"].to_pylist()]))])
 
     sent = texts.mapInArrow(send, "shard int, settled boolean, first binary, second binary, ids binary, places binary")
-    return sent.groupBy("shard").applyInArrow(settle, "doc_id long, places binary")
+    later = sent.groupBy("shard").applyInArrow(settle, "part int, ids binary, places binary")
+    return later.groupBy("part").applyInArrow(gather, "doc_id long, places binary")
 
 
 def drop_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, sketch_bits: int = SKETCH_BITS) -> DataFrame:
@@ -230,8 +266,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, sketch_bi
     """
     key = F.coalesce(docs["doc_id"].cast("long"), F.lit(-(2**63)))
     texts = docs.select(key.alias("doc_id"), docs["text"].alias("text"))
-    places = repeated_windows(texts, width, sketch_bits).groupBy("doc_id").agg(F.collect_list("places").alias("places"))
-    joined = texts.join(places, "doc_id", "left").select("doc_id", "text", "places")
+    joined = texts.join(repeated_windows(texts, width, sketch_bits), "doc_id", "left").select("doc_id", "text", "places")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -240,7 +275,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, sketch_bi
                 words = text.split()
                 n_words.append(len(words))
                 if found:
-                    starts = np.frombuffer(b"".join(found), np.uint32)
+                    starts = np.frombuffer(found, np.uint32)
                     ends = np.bincount(starts + width, minlength=len(words) + 1)
                     covered = np.cumsum(np.bincount(starts, minlength=len(words) + 1) - ends)[: len(words)] > 0
                     words = [words[i] for i in np.flatnonzero(~covered)]
