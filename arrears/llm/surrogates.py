@@ -39,7 +39,7 @@ ENTITY = "|".join((EMAIL, ACCESS_KEY, CREDENTIAL, IP_ADDRESS, SOCIAL_SECURITY, P
 MALE_TITLES = ("Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Господин", "Κύριος")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία")
 OTHER_TITLES = ("Dr", "Prof")
-NAME_WORD = r"\p{Lu}\p{Ll}+(?:[-'’]\p{Lu}?\p{Ll}+)*"
+NAME_WORD = r"\p{Lu}\p{Ll}+(?:\p{Lu}\p{Ll}+)*+(?:[-'’]\p{Lu}?\p{Ll}+)*"
 TITLED_NAME = rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)})\.? {NAME_WORD}(?: {NAME_WORD})?"
 
 #: Consonants and vowels that surrogate names are made of, and their endings by gender.
@@ -62,7 +62,7 @@ def _kind(match: Column) -> Column:
 
 
 def find_entities(docs: DataFrame) -> DataFrame:
-    """Texts with entities: doc_id, text, pattern, found (all matches of the pattern in order).
+    """All texts with their entities: doc_id, text, pattern, found (all matches of the pattern in order).
 
     Names are first found after a form of address.  Their words then count as
     entities everywhere in that document.
@@ -74,8 +74,7 @@ def find_entities(docs: DataFrame) -> DataFrame:
     words = F.reverse(F.array_sort(F.transform(words, lambda w: F.struct(F.length(w), w.alias("word")))))["word"]
     names = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
     pattern = F.when(F.size("titled") > 0, F.concat(F.lit(ENTITY + "|"), names)).otherwise(F.lit(ENTITY))
-    found = named.withColumn("pattern", pattern).withColumn("found", F.expr("regexp_extract_all(text, pattern, 0)"))
-    return found.where(F.size("found") > 0)
+    return named.withColumn("pattern", pattern).withColumn("found", F.expr("regexp_extract_all(text, pattern, 0)"))
 
 
 def _name_traits(word: Column, titled: Column) -> Column:
@@ -240,7 +239,10 @@ def replace_entities(docs: DataFrame, key: str | None = None) -> DataFrame:
     clashed; without one a new key is drawn and forgotten.
     """
     key = key or secrets.token_hex(32)
-    found = staged(find_entities(docs).withColumn("key", F.sha2(F.concat_ws("\n", F.col("doc_id").cast("string"), "text"), 256)), "entities")
+    searched = find_entities(docs)
+    # One test for both parts of the result, so that every document is in exactly one of them.
+    has_entities = F.coalesce(F.size("found") > 0, F.lit(False))
+    found = staged(searched.where(has_entities).withColumn("key", F.sha2(F.concat_ws("\n", F.col("doc_id").cast("string"), "text"), 256)), "entities")
     mentions = staged(list_mentions(found), "mentions")
     surrogates = distinct_surrogates(mentions.select("kind", "traits", "entity").distinct(), key)
     replaced = mentions.join(surrogates, ["kind", "traits", "entity"]).select(
@@ -252,8 +254,8 @@ def replace_entities(docs: DataFrame, key: str | None = None) -> DataFrame:
     pairs = F.zip_with(parts, "new", lambda part, new: F.array(part, F.coalesce(new, F.lit(""))))
     text = F.array_join(F.flatten(pairs), "")
     changed = found.join(by_document, "key").select("doc_id", text.alias("text"), F.size("new").cast("long").alias("n_replaced"))
-    clean = docs.where(~F.coalesce(docs["text"].rlike(ENTITY) | docs["text"].rlike(TITLED_NAME), F.lit(False)))
-    return clean.select(docs["doc_id"], docs["text"], F.lit(0).cast("long").alias("n_replaced")).union(changed)
+    clean = searched.where(~has_entities)
+    return clean.select("doc_id", "text", F.lit(0).cast("long").alias("n_replaced")).union(changed)
 
 
 def private_data_replaced(spark: SparkSession, root: str) -> DataFrame:
