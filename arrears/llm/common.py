@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrears.plans.storage import materialize, new_run_folder
 
@@ -60,11 +61,31 @@ def per_row(function: Callable[..., tuple], schema: pa.Schema) -> Callable[[Iter
     return run
 
 
-def without(docs: DataFrame, gone: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """``docs`` without the IDs in ``gone`` (one column), all columns unchanged.
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` staged with a number for each row, ``_row``, since IDs may be missing or repeated."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
 
-    The IDs are staged first: Spark then knows their size and moves the texts
-    only when the IDs are too many to be sent to every executor.
+
+def by_number(rows: DataFrame) -> DataFrame:
+    """Numbered rows with their number as document ID, for operators that report by ID."""
+    return rows.withColumn("doc_id", F.col("_row"))
+
+
+def without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """Numbered ``rows`` without those whose numbers are in ``gone`` (one column), and without the numbers.
+
+    The numbers are staged first: Spark then knows their size and moves the
+    texts only when they are too many to be sent to every executor.
+    """
+    gone = staged(gone.toDF("_gone_row"), "dropped-rows")
+    return rows.join(gone, rows["_row"] == gone["_gone_row"], "left_anti").drop("_row")
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, chosen: Column) -> DataFrame:
+    """One of the numbered ``rows`` for each group in ``groups`` (row number, group).
+
+    ``chosen`` aggregates a group's ``doc_id`` and ``_row`` to the number of the row that stays.
     """
-    gone = staged(gone.toDF("_gone_id"), "dropped-ids")
-    return docs.join(gone, docs[id_column].eqNullSafe(gone["_gone_id"]), "left_anti")
+    members = staged(rows.select("_row", "doc_id").join(groups.toDF("_row", "group"), "_row"), "group-members")
+    kept = members.groupBy("group").agg(chosen.alias("_row")).select("_row")
+    return without(rows, members.join(kept, "_row", "left_anti").select("_row"))

@@ -8,8 +8,9 @@ two texts.  Digests can be added and deleted at any time; a filter that
 overflows is rebuilt at twice the size from the stored keys.
 
 Texts are equal when identical after lower-casing A to Z.  A null text equals
-the empty text.  Of equal texts the row with the largest ID stays; rows that
-repeat one ID stay or go together.  A null ID is smaller than any other.
+the empty text.  Of equal texts the row with the largest ID stays.  A null ID is
+smaller than any other.  The list of groups marks rows that repeat an ID alike;
+when copies are dropped, exactly one row of each group stays.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm.common import documents, staged, without
+from arrears.llm.common import by_number, documents, numbered, one_of_each, staged
 
 SLOTS = 4
 MAX_MOVES = 200
@@ -247,8 +248,10 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """The documents without those whose text equals that of a document with a larger ID."""
-    return without(docs, exact_groups(docs).where(~F.col("kept")).select("doc_id"))
+    """One document of each set of equal texts: one with the largest ID."""
+    rows = numbered(docs)
+    groups = exact_groups(by_number(rows)).select("doc_id", "keep_id")
+    return one_of_each(rows, groups, -F.max(F.struct("doc_id", (-F.col("_row")).alias("earlier")))["earlier"])
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

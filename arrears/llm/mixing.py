@@ -3,9 +3,10 @@
 Every source gets a mean repetition rate: the characters it should contribute
 over the characters it has.  A document's number of copies is drawn from the
 Poisson distribution with that mean, by inverting the distribution at a number
-hashed from the document's ID and a seed, so the draw is the same on every
-run and needs no coordination.  The copies are then shuffled over the whole
-corpus in the order of another hash.
+hashed from the document's ID, its text and a seed, so the draw is the same on
+every run and needs no coordination.  Rows that are equal in both are told apart
+by their place in the input.  The copies are then shuffled over the whole corpus
+in the order of another hash.
 """
 
 from __future__ import annotations
@@ -67,15 +68,20 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, epochs
     """The documents repeated to their source's target weight, in random order.
 
     All columns stay as they are; a document drawn zero times is absent and one
-    drawn twice occurs twice.  Rows with equal IDs are drawn alike.
+    drawn twice occurs twice.  Every row is drawn on its own, also without an ID or
+    with that of another row.
     """
     steps = staged(repetition_rates(docs, weights, epochs, source_column).select(F.col("source").alias("_mix_source"), poisson_steps(F.col("rate")).alias("_mix_steps")), "repetition-steps")
-    joined = docs.join(steps, docs[source_column].eqNullSafe(steps["_mix_source"]))
-    drawn = unit_hash(F.lit(seed), docs["doc_id"])
+    keyed = docs.withColumn("_mix_key", F.xxhash64("doc_id", "text"))
+    equal = staged(keyed.groupBy("_mix_key").count().where("count > 1").select(F.col("_mix_key").alias("_mix_equal")), "equal-rows")
+    joined = keyed.join(steps, keyed[source_column].eqNullSafe(steps["_mix_source"])).join(equal, keyed["_mix_key"] == equal["_mix_equal"], "left")
+    place = F.when(F.col("_mix_equal").isNotNull(), F.monotonically_increasing_id()).otherwise(0)
+    joined = joined.withColumn("_mix_row", F.xxhash64("_mix_key", place))
+    drawn = unit_hash(F.lit(seed), F.col("_mix_row"))
     copies = F.size(F.filter("_mix_steps", lambda step: step <= drawn))
-    repeated = joined.select(*(docs[c] for c in docs.columns), F.explode(F.sequence(F.lit(1), F.when(copies > 0, copies))).alias("_mix_copy"))
-    order = repeated.withColumn("_mix_order", F.xxhash64(F.lit(seed + 1), repeated["doc_id"], "_mix_copy"))
-    return order.repartition("_mix_order").sortWithinPartitions("_mix_order").drop("_mix_copy", "_mix_order")
+    repeated = joined.select(*docs.columns, "_mix_row", F.explode(F.sequence(F.lit(1), F.when(copies > 0, copies))).alias("_mix_copy"))
+    order = repeated.withColumn("_mix_order", F.xxhash64(F.lit(seed + 1), "_mix_row", "_mix_copy"))
+    return order.repartition("_mix_order").sortWithinPartitions("_mix_order").drop("_mix_row", "_mix_copy", "_mix_order")
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm.common import documents, per_row, staged, without
+from arrears.llm.common import by_number, documents, numbered, per_row, staged, without
 
 #: Fewest words of a document.
 MIN_WORDS = 50
@@ -122,7 +122,8 @@ def judge(docs: DataFrame, host_column: str = "source") -> DataFrame:
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
     """The documents that pass their own rules and come from a passable host."""
-    return without(docs, judge(docs).where(~F.col("kept")).select("doc_id"))
+    rows = numbered(docs)
+    return without(rows, judge(by_number(rows)).where(~F.col("kept")).select("doc_id"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

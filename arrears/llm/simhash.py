@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arrears.llm.common import as_bytes, documents, staged, without
+from arrears.llm.common import as_bytes, by_number, documents, numbered, one_of_each, staged
 from arrears.llm.components import connected_components
 
 BITS = 64
@@ -290,9 +290,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, max_dista
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """One document of each component: the one with the smallest ID."""
-    groups = near_duplicate_groups(docs, width, max_distance)
-    return without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
+    """One document of each component: one with the smallest ID, or without an ID if none has one."""
+    rows = numbered(docs)
+    groups = near_duplicate_groups(by_number(rows), width, max_distance).select("doc_id", "component_id")
+    return one_of_each(rows, groups, F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))["_row"])
 
 
 def simhash_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -39,8 +39,12 @@ ENTITY = "|".join((EMAIL, ACCESS_KEY, CREDENTIAL, IP_ADDRESS, SOCIAL_SECURITY, P
 MALE_TITLES = ("Mr", "Sir", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Господин", "Κύριος")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Madam", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "Κυρία")
 OTHER_TITLES = ("Dr", "Prof")
-NAME_WORD = r"\p{Lu}\p{Ll}+(?:\p{Lu}\p{Ll}+)*+(?:[-'’]\p{Lu}?\p{Ll}+)*"
-TITLED_NAME = rf"(?<!\p{{L}})(?:{'|'.join(MALE_TITLES + FEMALE_TITLES + OTHER_TITLES)})\.? {NAME_WORD}(?: {NAME_WORD})?"
+TITLES = MALE_TITLES + FEMALE_TITLES + OTHER_TITLES
+#: At least two letters, the first a capital; parts may follow a hyphen or an apostrophe, but a possessive ending isn't one.
+NAME_WORD = r"\p{Lu}(?=[\p{L}\p{M}]|['’]\p{L}{2})[\p{L}\p{M}]*+(?:[-'’](?![sS](?![\p{L}\p{M}]))\p{L}[\p{L}\p{M}]*+)*+"
+#: Initials and small words that may stand before each word of a name; they aren't replaced.
+NAME_LINKS = r"(?:\p{Lu}\. ?|(?:von|van|vom|zu|zum|der|den|de|del|della|di|da|dos|du|la|le|ter|ten|bin|ibn|al|el)[ -]|[dl]['’])*+"
+TITLED_NAME = rf"(?<!\p{{L}})(?:(?:{'|'.join(TITLES)})\.? )++(?:\p{{Lu}} )*+{NAME_LINKS}{NAME_WORD}(?: {NAME_LINKS}{NAME_WORD})*+"
 
 #: Consonants and vowels that surrogate names are made of, and their endings by gender.
 SOUNDS = {
@@ -69,11 +73,12 @@ def find_entities(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(docs["doc_id"].alias("doc_id"), docs["text"].alias("text"))
     named = texts.withColumn("titled", F.regexp_extract_all("text", F.lit(TITLED_NAME), F.lit(0)))
-    words = F.array_distinct(F.flatten(F.transform("titled", lambda t: F.slice(F.split(t, " "), 2, 2))))
+    words = F.flatten(F.transform("titled", lambda t: F.regexp_extract_all(t, F.lit(rf"(?<!\p{{L}}){NAME_WORD}"), F.lit(0))))
+    words = F.array_except(words, F.array(*map(F.lit, TITLES)))
     # Longer words first, or a name that begins another one would cut it short.
     words = F.reverse(F.array_sort(F.transform(words, lambda w: F.struct(F.length(w), w.alias("word")))))["word"]
-    names = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?!\p{L})"))
-    pattern = F.when(F.size("titled") > 0, F.concat(F.lit(ENTITY + "|"), names)).otherwise(F.lit(ENTITY))
+    names = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join(words, "|"), F.lit(r")(?![\p{L}\p{M}])"))
+    pattern = F.when(F.size(words) > 0, F.concat(F.lit(ENTITY + "|"), names)).otherwise(F.lit(ENTITY))
     return named.withColumn("pattern", pattern).withColumn("found", F.expr("regexp_extract_all(text, pattern, 0)"))
 
 
@@ -81,7 +86,7 @@ def _name_traits(word: Column, titled: Column) -> Column:
     """Gender and script of a name word, for example ``female latin``."""
 
     def addressed(titles: tuple[str, ...], last: bool) -> Column:
-        pattern = F.concat(F.lit(rf"^(?:{'|'.join(titles)})\.? "), F.lit("(?:.* )?" if last else ""), word, F.lit("$" if last else " "))
+        pattern = F.concat(F.lit(rf"(?:^| )(?:{'|'.join(titles)})\.? (?:.*[^\p{{L}}])?"), word, F.lit("$" if last else " "))
         return F.exists(titled, lambda t: F.rlike(t, pattern))
 
     script = F.when(word.rlike(r"\p{IsCyrillic}"), "cyrillic").when(word.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
@@ -239,10 +244,10 @@ def replace_entities(docs: DataFrame, key: str | None = None) -> DataFrame:
     clashed; without one a new key is drawn and forgotten.
     """
     key = key or secrets.token_hex(32)
-    searched = find_entities(docs)
-    # One test for both parts of the result, so that every document is in exactly one of them.
+    # Staged with the unchanged documents, so that texts are searched once and each is in exactly one part of the result.
+    searched = staged(find_entities(docs), "entities")
     has_entities = F.coalesce(F.size("found") > 0, F.lit(False))
-    found = staged(searched.where(has_entities).withColumn("key", F.sha2(F.concat_ws("\n", F.col("doc_id").cast("string"), "text"), 256)), "entities")
+    found = searched.where(has_entities).withColumn("key", F.sha2(F.concat_ws("\n", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text"), 256))
     mentions = staged(list_mentions(found), "mentions")
     surrogates = distinct_surrogates(mentions.select("kind", "traits", "entity").distinct(), key)
     replaced = mentions.join(surrogates, ["kind", "traits", "entity"]).select(

@@ -35,6 +35,14 @@ def test_sources_reach_their_weights(spark):
     assert order != sorted(order)
 
 
+def test_rows_without_an_id_of_their_own_are_drawn_each(spark):
+    for i, text in ((None, "text {}"), (7, "text {}"), (None, "equal")):
+        docs = spark.createDataFrame([(i, text.format(k), "s") for k in range(1000)], "doc_id long, text string, source string")
+        assert 850 < mixing.mix_sources(docs).count() < 1150
+        if text != "equal":
+            assert 550 < mixing.mix_sources(docs).distinct().count() < 720
+
+
 def test_default_weights_and_odd_rows(spark):
     docs = spark.createDataFrame([(i, "text", None) for i in range(300)] + [(1000, None, "empty")], "doc_id long, text string, source string")
     assert 200 < mixing.mix_sources(docs).count() < 400

@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 
 
@@ -19,3 +21,15 @@ def test_stages_keep_clean_documents_and_columns(spark, tmp_path):
     assert left[3] <= left[2] and {2, 3, 4, 5, 50} <= left[2]
     final = corpus_pipeline.run(spark, str(tmp_path))
     assert {r["doc_id"] for r in final.collect()} == left[4]
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rejected_rows_take_no_others_with_their_id(spark, doc_id):
+    good = [" ".join(f"w{i}x{k}" for i in range(80)) for k in range(4)]
+    texts = [*good, good[0], good[1].upper(), good[2] + " end", "too short", None]
+    docs = spark.createDataFrame([(doc_id, t, "s") for t in texts], "doc_id long, text string, source string")
+    left = []
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = stage(spark, docs, "")
+        left.append(sorted(r["text"].lower().removesuffix(" end") for r in docs.collect()))
+    assert left == [sorted([*good, *good[:3]]), sorted([*good, good[2]]), sorted(good)]
