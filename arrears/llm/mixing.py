@@ -72,10 +72,11 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, epochs
     with that of another row.
     """
     steps = staged(repetition_rates(docs, weights, epochs, source_column).select(F.col("source").alias("_mix_source"), poisson_steps(F.col("rate")).alias("_mix_steps")), "repetition-steps")
-    keyed = docs.withColumn("_mix_key", F.xxhash64("doc_id", "text"))
+    # Numbered before any join, so that a repeated task draws the same.
+    keyed = docs.withColumn("_mix_key", F.xxhash64("doc_id", "text")).withColumn("_mix_place", F.monotonically_increasing_id())
     equal = staged(keyed.groupBy("_mix_key").count().where("count > 1").select(F.col("_mix_key").alias("_mix_equal")), "equal-rows")
     joined = keyed.join(steps, keyed[source_column].eqNullSafe(steps["_mix_source"])).join(equal, keyed["_mix_key"] == equal["_mix_equal"], "left")
-    place = F.when(F.col("_mix_equal").isNotNull(), F.monotonically_increasing_id()).otherwise(0)
+    place = F.when(F.col("_mix_equal").isNotNull(), F.col("_mix_place")).otherwise(0)
     joined = joined.withColumn("_mix_row", F.xxhash64("_mix_key", place))
     drawn = unit_hash(F.lit(seed), F.col("_mix_row"))
     copies = F.size(F.filter("_mix_steps", lambda step: step <= drawn))
