@@ -4,7 +4,9 @@ A page is read as a sequence of tags and words.  Words score by the kind of
 place they stand in and tags score against, with weights fitted to labelled
 pages.  One scan finds the contiguous region with the highest score, which is
 the content; what lies inside it in menus, adverts, forms, comments and the
-like is left out.
+like is left out.  An element's name only hints at such a place, since wrappers
+of whole articles are named after them too (``has-sidebar``): the hint is weighed
+against what the element holds, with odds from the same labelled pages.
 
 The text of the region has its character references decoded and all white
 space, block ends included, turned into single spaces.  A null or empty page,
@@ -29,8 +31,8 @@ from arrears.llm.labelled_pages import LABELLED_PAGES
 #: Elements whose content is not text of the page.
 RAW = ("script", "style", "noscript", "template", "textarea", "title", "svg", "iframe", "select", "object")
 #: Elements that never hold main text.
-ASIDE = {"nav", "header", "footer", "aside", "form", "button", "head", "menu", "dialog", "fieldset"}
-#: Words in class, id and role that name such places in other elements.
+ASIDE = {"nav", "header", "footer", "aside", "button", "head", "menu", "dialog", "fieldset"}
+#: Words in class, id and role that hint at such places in other elements; so does the element name ``form``.
 ASIDE_NAMES = set(
     """ad ads advert adverts advertisement adsbygoogle sponsor sponsored promo promotion banner nav navbar navigation menu breadcrumb breadcrumbs
     header masthead topbar footer sidebar aside complementary widget comment comments reply replies disqus discussion respond cookie cookies consent
@@ -62,81 +64,140 @@ NAME_PART = re.compile(r"[a-z]+|[A-Z][a-z]*|[A-Z]+")
 Piece = tuple[str, str, str]
 
 
-def _place(name: str, attributes: str) -> str:
-    """What an element says about the text in it: aside, article, main or nothing."""
+class Hint:
+    """An element that is named like a place beside the main text, and what it holds."""
+
+    def __init__(self, parts: set[str]) -> None:
+        self.parts = parts
+        self.words = self.linked = 0
+        self.headed = False
+
+    def traits(self, page_words: int) -> list[str]:
+        held = ("most" if 2 * self.words > page_words else "few", "links" if 2 * self.linked > self.words else "prose", "headed" if self.headed else "bare")
+        return ["?", *(f"?{trait}" for trait in held), *(f"?name {part}" for part in sorted(self.parts))]
+
+
+def _place(name: str, attributes: str) -> tuple[str, set[str]]:
+    """What an element says about the text in it: aside, article, main or nothing; and its words if they hint at an aside."""
     named = [next(filter(None, m), "") for m in NAMING.findall(attributes)] if attributes else []
     parts = {p.lower() for value in named for p in NAME_PART.findall(value)} | {re.sub(r"[^a-z]", "", value.lower()) for value in named}
-    if name in ASIDE or parts & ASIDE_NAMES and name not in ("body", "html"):
-        return "aside"
+    if name in ASIDE:
+        return "aside", set()
+    if name in ("body", "html"):
+        return "", set()
+    hint = parts | {name} - {"div"} if name == "form" or parts & ASIDE_NAMES else set()
     if name == "article" or "articlebody" in parts:
-        return "article"
-    return "main" if name == "main" or parts & MAIN_NAMES and name not in INLINE | {"body", "html"} else ""
+        return "article", hint
+    return "main" if name == "main" or parts & MAIN_NAMES and not hint and name not in INLINE else "", hint
 
 
-def read_page(page: str) -> list[Piece]:
-    """The page as (kind, name, text), where only tags have a name and only text has a text.
-
-    The kind of a text is its place: ``article``, ``main``, ``aside``, or
-    ``plain`` for all other text.  If the page marks its article, or else its
-    main part, then text outside it is ``beside``.  The kind of a tag is
-    ``<article>`` or ``<main>`` anywhere inside such an element, otherwise the
-    tag itself.
-    """
+def _scan(page: str) -> tuple[list[Piece], list[tuple[Hint, ...]], int]:
+    """The pieces of a page without regard to hints, the hints that each stands under, and the words they are compared with."""
     pieces: list[Piece] = []
-    open_elements: list[tuple[str, str]] = []  # name and place, which inner elements inherit
-    at = 0
-
-    def place() -> str:
-        return open_elements[-1][1] if open_elements else ""
+    hints: list[tuple[Hint, ...]] = []
+    open_elements: list[tuple[str, str, tuple[Hint, ...]]] = []  # name, and place and hints, which inner elements inherit
+
+    def add_text(text: str) -> None:
+        name, place, under = open_elements[-1] if open_elements else ("", "", ())
+        pieces.append((place or "plain", "", html.unescape(text)))
+        hints.append(under)
+        if under:
+            words = len(text.split())
+            for hint in under:
+                hint.words += words
+                hint.linked += words if name == "a" else 0
 
+    at = 0
     for token in TOKEN.finditer(page):
         if token.start() > at:
-            pieces.append((place() or "plain", "", html.unescape(page[at : token.start()])))
+            add_text(page[at : token.start()])
         at = token.end()
         name = (token["name"] or "").lower()
         if not name:
             continue
-        marked = {own for _, own in open_elements} - {"aside", ""}
+        marked = {place for _, place, _ in open_elements} - {"aside", ""}
         pieces.append((f"<{min(marked)}>" if marked else f"<{name}>", name, ""))
+        hints.append(())
         if token["end"]:
-            names = [n for n, _ in open_elements]
+            names = [n for n, *_ in open_elements]
             if name in names:
                 del open_elements[len(names) - 1 - names[::-1].index(name) :]
         elif name not in VOID and not token["attributes"].endswith("/"):
             if name not in INLINE:
                 while open_elements and (open_elements[-1][0] in INLINE or open_elements[-1][0] == "p"):
                     open_elements.pop()
-            own = _place(name, token["attributes"])
-            if own == "article" and "article" not in (n for n, _ in open_elements):
-                open_elements.append((name, own))  # an article is never part of a menu left open before it
-            elif place() == "aside" or own == "aside":
-                open_elements.append((name, "aside"))
-            else:
-                open_elements.append((name, "article" if place() == "article" else own or place()))
+            own, parts = _place(name, token["attributes"])
+            _, place, under = open_elements[-1] if open_elements else ("", "", ())
+            if own in ("article", "main") or name == "h1":
+                for hint in under:
+                    hint.headed = True
+            if own == "article" and "article" not in (n for n, *_ in open_elements) or name == "main" and not marked:
+                place, under = "", ()  # never part of a menu left open before it, nor of what a wrapper's name says
+            if parts:
+                under += (Hint(parts),)
+            open_elements.append((name, "aside" if "aside" in (place, own) else "article" if place == "article" else own or place, under))
     if at < len(page):
-        pieces.append((place() or "plain", "", html.unescape(page[at:])))
+        add_text(page[at:])
+    page_words = sum(len(text.split()) for kind, _, text in pieces if kind != "aside") if any(hints) else 0
+    return pieces, hints, page_words
+
+
+def read_page(page: str, weights: dict[str, float]) -> list[Piece]:
+    """The page as (kind, name, text), where only tags have a name and only text has a text.
+
+    The kind of a text is its place: ``article``, ``main``, ``aside``, or
+    ``plain`` for all other text.  If the page marks its article, or else its
+    main part, then text outside it is ``beside``.  The kind of a tag is
+    ``<article>`` or ``<main>`` anywhere inside such an element, otherwise the
+    tag itself.  Text under a hint is ``aside`` unless the weights of the
+    hint's traits speak for main text.
+    """
+    pieces, hints, page_words = _scan(page)
+    asides = {hint for hint in set().union(*hints) if sum(weights.get(trait, 0.0) for trait in hint.traits(page_words)) <= 0}
+    if asides:
+        pieces = [("aside", name, text) if not asides.isdisjoint(under) else (kind, name, text) for (kind, name, text), under in zip(pieces, hints)]
     found = {kind for kind, _, text in pieces if text.strip()}
     beside = {"main", "plain"} if "article" in found else {"plain"} if "main" in found else set()
     return [("beside" if kind in beside else kind, name, text) for kind, name, text in pieces]
 
 
+def fit_hints(labelled: Iterable[str]) -> dict[str, float]:
+    """Weights of hints' traits: the log odds of elements that hold most of the main text, as in naive Bayes."""
+    holding: Counter[str] = Counter()
+    beside: Counter[str] = Counter()
+    for page in labelled:
+        before, main, after = re.split(r"{{|}}", page)
+        pieces, hints, page_words = _scan(before + main + after)
+        first, last = len(_scan(before)[0]), len(_scan(before + main)[0])
+        sizes = [len(text.split()) for *_, text in pieces]
+        held: Counter[Hint] = Counter()
+        for under, size in zip(hints[first:last], sizes[first:last]):
+            held.update(dict.fromkeys(under, size))
+        for hint in set().union(*hints):
+            (holding if 2 * held[hint] > sum(sizes[first:last]) else beside).update(hint.traits(page_words))
+    n, m = holding["?"] + 1, beside["?"] + 1
+    odds = {trait: math.log((holding[trait] + 0.5) / n) - math.log((beside[trait] + 0.5) / m) for trait in holding | beside}
+    return odds | {"?": math.log(n / m)}
+
+
 def fit_weights(labelled: Iterable[str]) -> dict[str, float]:
     """Weights from pages whose main text stands between ``{{`` and ``}}``.
 
     A place's words weigh the log odds of lying in the main text, never below
     zero; a tag weighs minus its log odds of lying outside, at least a trifle.
     """
+    labelled = list(labelled)
+    hints = fit_hints(labelled)
     inside: Counter[str] = Counter()
     outside: Counter[str] = Counter()
     for page in labelled:
-        before, rest = page.split("{{")
-        main, _ = rest.split("}}")
-        pieces = read_page(before + main + _)
-        first, last = len(read_page(before)), len(read_page(before + main))
+        before, main, after = re.split(r"{{|}}", page)
+        pieces = read_page(before + main + after, hints)
+        first, last = len(_scan(before)[0]), len(_scan(before + main)[0])
         for i, (kind, name, text) in enumerate(pieces):
             (inside if first <= i < last else outside)[kind] += 1 if name else len(text.split())
     odds = {key: math.log((inside[key] + 0.5) / (outside[key] + 0.5)) for key in inside | outside}
-    return {key: min(value, -LEAST_TAG_COST) if key[0] == "<" else max(value, 0.0) for key, value in odds.items()}
+    return hints | {key: min(value, -LEAST_TAG_COST) if key[0] == "<" else max(value, 0.0) for key, value in odds.items()}
 
 
 @lru_cache(maxsize=1)
@@ -160,7 +221,7 @@ def main_region(pieces: list[Piece], weights: dict[str, float]) -> tuple[int, in
 
 def main_text(page: str, weights: dict[str, float] | None = None) -> str:
     weights = weights or default_weights()
-    pieces = read_page(page)
+    pieces = read_page(page, weights)
     start, end = main_region(pieces, weights)
     parts = []
     for kind, name, text in pieces[start:end]:

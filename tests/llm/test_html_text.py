@@ -25,6 +25,14 @@ CASES = [
     ("<nav><ul><li>left open<article><p>real text</article><footer>no", "real text"),
     ('<div class="cookie-notice">no no no no no no</div><div id="content"><div>One</div><div>Two</div></div>', "One Two"),
     ("<script>var a = '<p>no</p>';</script><style>no</style><article>yes<!-- <p>no --> <p title=\"a>b\">too</article>", "yes too"),
+    ('<div class="has-sidebar"><main><h1>A</h1><p>B c d.</p></main><div class="sidebar">no no</div></div>', "A B c d."),
+    ('<div class="content-sidebar-wrap"><div class="entry-content"><h1>A</h1><p>B c d e f.</p></div><div class="sidebar"><a>no no</a></div></div>', "A B c d e f."),
+    ('<div id="layout-with-menu"><h1>A</h1><p>B c d e f.</p><div class="menu"><a>no</a></div></div>', "A B c d e f."),
+    ('<article class="post category-notices"><h1>A</h1><p>B c d.</p><div class="notices">no</div></article>', "A B c d."),
+    ('<form id="main-form"><div id="content"><h1>A</h1><p>B c d.</p><form class="search">no</form></div></form>', "A B c d."),
+    ('<div class="fixed-header"><p>A b c d.</p><p>E f g h.</p></div>', "A b c d. E f g h."),
+    ("<article><h1>A</h1><p>B c d.</p><div class=comments><p>" + "no " * 50 + "</p></div></article>", "A B c d."),
+    ('<nav><ul><li>left open<main><h1>A</h1><p>B c d.</p></main>', "A B c d."),
 ]
 
 
