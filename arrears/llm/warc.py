@@ -112,7 +112,7 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> No
     shared = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     # Staged, so that Spark moves the pages for the join only if the revisits are too many to send around.
     revisits = digests.join(staged(shared, "shared-payloads"), "digest").where("page_id > refers_to")
-    revisits = staged(revisits.select(F.col("page_id").alias("_revisit"), "refers_to").distinct(), "revisits")
+    revisits = staged(revisits.select(F.col("page_id").alias("_revisit"), F.col("digest").alias("_digest"), "refers_to").distinct(), "revisits")
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,7 +121,9 @@ def write_archives(pages: DataFrame, folder: str, date: str | None = None) -> No
             yield pa.record_batch({"record": pa.array(made, pa.binary())})
 
     columns = pages.select(pages["page_id"].cast("long").alias("page_id"), pages["url"].alias("url"), payload.alias("payload"))
-    found = columns.join(revisits, columns["page_id"] == revisits["_revisit"], "left").select("page_id", "url", "payload", "refers_to")
+    # By payload too, since a page ID may come with several payloads.
+    same = (columns["page_id"] == revisits["_revisit"]) & (F.sha2(columns["payload"], 256) == revisits["_digest"])
+    found = columns.join(revisits, same, "left").select("page_id", "url", "payload", "refers_to")
     members = found.mapInArrow(records, "record binary").select(F.col("record").cast("string"))
     # The text writer puts bytes out as they are, which makes each file one stream of gzip members.
     members.write.option("lineSep", SEPARATOR).option("encoding", "ISO-8859-1").option("maxRecordsPerFile", FILE_RECORDS).text(folder)

@@ -50,5 +50,14 @@ def test_files_are_plain_gzip_streams(archived, spark):
     assert data.count(b"WARC/1.1\r\n") == len(ROWS)
 
 
+def test_a_repeated_page_id_keeps_all_its_payloads(spark, tmp_path):
+    other = PAGE + " changed"
+    pages = spark.createDataFrame([(1, "u", PAGE), (2, "u", PAGE), (2, "u", other)], "page_id long, url string, html string")
+    warc.write_archives(pages, f"{tmp_path}/warc")
+    found = {(r["page_id"], r["payload_digest"]): r["record_type"] for r in warc.scan_archives(spark, f"{tmp_path}/warc").collect()}
+    first, second = (hashlib.sha256(p.encode()).hexdigest() for p in (PAGE, other))
+    assert found == {(1, first): "response", (2, first): "revisit", (2, second): "response"}
+
+
 def test_no_pages(spark):
     assert warc.archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
