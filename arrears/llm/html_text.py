@@ -53,6 +53,7 @@ UNKNOWN_TAG = -0.5
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg\b[^>]*+(?<=/)>"
     rf"|<(?P<raw>{'|'.join(RAW)})\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
     r"""|<(?P<end>/?)(?P<name>[a-z][^\s/>]*+)(?P<attributes>(?:"[^"]*+"|'[^']*+'|[^'">])*+)(?:>|\Z)"""
     r"|<[!?/][^>]*+(?:>|\Z)",

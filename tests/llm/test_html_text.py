@@ -32,6 +32,7 @@ CASES = [
     ('<form id="main-form"><div id="content"><h1>A</h1><p>B c d.</p><form class="search">no</form></div></form>', "A B c d."),
     ('<div class="fixed-header"><p>A b c d.</p><p>E f g h.</p></div>', "A b c d. E f g h."),
     ("<article><h1>A</h1><p>B c d.</p><div class=comments><p>" + "no " * 50 + "</p></div></article>", "A B c d."),
+    ("<article>A <svg class=icon /> b <svg><path d='M0'/><text>no</text></svg>c <svg/>d</article>", "A b c d"),
     ('<nav><ul><li>left open<main><h1>A</h1><p>B c d.</p></main>', "A B c d."),
 ]
 
