@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from arrears.llm.common import documents, staged
 
 SEED = 20
+#: Highest rate drawn at once; a larger one is the sum of independent draws with equal parts of it.
+LARGEST_RATE = 500
 #: Target weights follow the sources' sizes to this power: below 1, small sources gain.
 BALANCE = 0.7
 
@@ -51,8 +53,8 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, e
 def poisson_steps(rate: Column) -> Column:
     """The distribution function of a Poisson variable at 0, 1, 2, ..., as far as doubles tell it from 1.
 
-    Each entry is the sum of the probabilities so far.  Rates above 500, where
-    the first probability would vanish, aren't supported.
+    Each entry is the sum of the probabilities so far.  The rate must not be
+    above ``LARGEST_RATE``, or the first probability would vanish.
     """
     last = F.ceil(rate + 12 * F.sqrt(rate) + 20).cast("int")
     start = F.struct(F.exp(-rate).alias("p"), F.array(F.exp(-rate)).alias("sums"))
@@ -71,15 +73,21 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, epochs
     drawn twice occurs twice.  Every row is drawn on its own, also without an ID or
     with that of another row.
     """
-    steps = staged(repetition_rates(docs, weights, epochs, source_column).select(F.col("source").alias("_mix_source"), poisson_steps(F.col("rate")).alias("_mix_steps")), "repetition-steps")
+    rates = repetition_rates(docs, weights, epochs, source_column).withColumn("parts", F.greatest(F.lit(1), F.ceil(F.col("rate") / LARGEST_RATE)).cast("int"))
+    steps = rates.select(F.col("source").alias("_mix_source"), F.col("parts").alias("_mix_parts"), poisson_steps(F.col("rate") / F.col("parts")).alias("_mix_steps"))
+    steps = staged(steps, "repetition-steps")
     # Numbered before any join, so that a repeated task draws the same.
     keyed = docs.withColumn("_mix_key", F.xxhash64("doc_id", "text")).withColumn("_mix_place", F.monotonically_increasing_id())
     equal = staged(keyed.groupBy("_mix_key").count().where("count > 1").select(F.col("_mix_key").alias("_mix_equal")), "equal-rows")
     joined = keyed.join(steps, keyed[source_column].eqNullSafe(steps["_mix_source"])).join(equal, keyed["_mix_key"] == equal["_mix_equal"], "left")
     place = F.when(F.col("_mix_equal").isNotNull(), F.col("_mix_place")).otherwise(0)
     joined = joined.withColumn("_mix_row", F.xxhash64("_mix_key", place))
-    drawn = unit_hash(F.lit(seed), F.col("_mix_row"))
-    copies = F.size(F.filter("_mix_steps", lambda step: step <= drawn))
+
+    def draw(part: Column) -> Column:
+        drawn = unit_hash(F.lit(seed), F.col("_mix_row"), part)
+        return F.size(F.filter("_mix_steps", lambda step: step <= drawn))
+
+    copies = F.aggregate(F.sequence(F.lit(1), F.col("_mix_parts")), F.lit(0), lambda total, part: total + draw(part))
     repeated = joined.select(*docs.columns, "_mix_row", F.explode(F.sequence(F.lit(1), F.when(copies > 0, copies))).alias("_mix_copy"))
     order = repeated.withColumn("_mix_order", F.xxhash64(F.lit(seed + 1), "_mix_row", "_mix_copy"))
     return order.repartition("_mix_order").sortWithinPartitions("_mix_order").drop("_mix_row", "_mix_copy", "_mix_order")

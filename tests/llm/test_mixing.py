@@ -43,6 +43,13 @@ def test_rows_without_an_id_of_their_own_are_drawn_each(spark):
             assert 550 < mixing.mix_sources(docs).distinct().count() < 720
 
 
+def test_large_rates_are_met(spark):
+    docs = spark.createDataFrame([(i, "x", "small") for i in range(20)] + [(99, "x" * 59_980, "big")], "doc_id long, text string, source string")
+    copies = Counter(r["doc_id"] for r in mixing.mix_sources(docs, {"small": 1}).select("doc_id").collect())
+    assert len(copies) == 20 and sum(copies.values()) == pytest.approx(60_000, rel=0.02)
+    assert len(set(copies.values())) > 10 and all(2_600 < n < 3_400 for n in copies.values())
+
+
 def test_default_weights_and_odd_rows(spark):
     docs = spark.createDataFrame([(i, "text", None) for i in range(300)] + [(1000, None, "empty")], "doc_id long, text string, source string")
     assert 200 < mixing.mix_sources(docs).count() < 400
