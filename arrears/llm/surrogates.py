@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from arrears.llm.common import documents, staged
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Groups that may repeat without a limit are possessive: the matcher then loops, where it would
+# otherwise call itself once for each repetition until its stack is full.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 ACCESS_KEY = r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])"
 #: A credential after its name; only what follows the last quote, sign or space is replaced.
 CREDENTIAL = r"""(?<![A-Za-z0-9])(?i:token|password|passwd|secret|api_?key)\s?[=:]\s?["']?(?=[A-Za-z+/_-]*\d)[A-Za-z0-9+/_-]{8,}+"""
@@ -86,8 +88,10 @@ def _name_traits(word: Column, titled: Column) -> Column:
     """Gender and script of a name word, for example ``female latin``."""
 
     def addressed(titles: tuple[str, ...], last: bool) -> Column:
-        pattern = F.concat(F.lit(rf"(?:^| )(?:{'|'.join(titles)})\.? (?:.*[^\p{{L}}])?"), word, F.lit("$" if last else " "))
-        return F.exists(titled, lambda t: F.rlike(t, pattern))
+        others = "|".join(title for title in TITLES if title not in titles)
+        title = rf"^(?:(?:{others})\.? )*+(?:{'|'.join(titles)})\.? "
+        place = F.concat(F.lit(r"(?<!\p{L})"), word, F.lit("$" if last else " "))
+        return F.exists(titled, lambda t: t.rlike(title) & F.rlike(t, place))
 
     script = F.when(word.rlike(r"\p{IsCyrillic}"), "cyrillic").when(word.rlike(r"\p{IsGreek}"), "greek").otherwise("latin")
     # Latin family names have no gender, so that a couple keeps one name.
@@ -132,8 +136,12 @@ def _letter(letters: str | Column, place: Column) -> Column:
 
 def _disguised(text: Column, noise: Column, hexadecimal: Column) -> Column:
     """Each digit replaced by a digit and each letter by a letter of its case; a leading zero stays."""
-    size = F.when(hexadecimal, 6).otherwise(26)
+    # As elements of an array both are worked out once, not again for every sign.
+    given = F.array(F.struct(noise.alias("noise"), F.when(hexadecimal, 6).otherwise(26).alias("letters")))
+    return F.transform(given, lambda g: _other_signs(text, g["noise"], g["letters"]))[0]
 
+
+def _other_signs(text: Column, noise: Column, size: Column) -> Column:
     def other(sign: Column, place: Column) -> Column:
         digit = F.when(place == 0, F.when(sign == "0", "0").otherwise((_draw(noise, place, 9) + 1).cast("string"))).otherwise(_draw(noise, place, 10).cast("string"))
         return (
