@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.functions.labels import month_start
@@ -57,3 +57,38 @@ def match_orphan_payments(typed_payments: DataFrame, settled: DataFrame, as_of:
         F.when(F.col("n").isNull(), "none").when(matched, "matched").otherwise("ambiguous").alias("outcome"),
         F.when(matched, F.col("_tx")).alias("transaction_id"),
     )
+
+
+def time_to_pay(settled: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """How many debts of each payment term are still unpaid after so many days (product-limit estimate).
+
+    A debt that isn't paid yet counts as at risk up to its age at ``as_of`` and
+    is then no longer observed; it is never taken for a paid one.
+    """
+    end = F.coalesce("settled_date", as_of_col(as_of))
+    debts = settled.select(
+        F.datediff("due_date", "transaction_date").alias("terms_days"), F.datediff(end, F.col("transaction_date")).alias("day"), F.col("settled_date").isNotNull().alias("paid")
+    )
+    days = debts.groupBy("terms_days", "day").agg(F.count("*").alias("n"), F.count_if("paid").alias("n_settled"))
+    # One row per term and day from here on.
+    term = Window.partitionBy("terms_days")
+    at_risk = days.withColumn("n_at_risk", F.sum("n").over(term.orderBy(F.desc("day"))))
+    left = F.product(1 - F.col("n_settled") / F.col("n_at_risk")).over(term.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return at_risk.withColumn("share_unpaid", left).filter("n_settled > 0").select("terms_days", "day", "n_at_risk", "n_settled", "share_unpaid")
+
+
+def double_payments(payments: DataFrame, days: int = 7) -> DataFrame:
+    """Completed payments that repeat one made at most ``days`` days before under another ID.
+
+    Like payments have the same customer, currency and amount.  They are compared
+    with the one just before them only, so a customer with very many payments
+    costs no more than others, and is dealt out by amount.
+    """
+    like = Window.partitionBy("customer_id", "currency", "amount_paid").orderBy("payment_date", "payment_id")
+    before = F.lag(F.struct("payment_id", "payment_date", "transaction_id")).over(like)
+    rows = payments.filter("status = 'completed'").withColumn("before", before)
+    apart = F.datediff("payment_date", "before.payment_date")
+    return rows.filter(apart <= days).select(
+        "payment_id", F.col("before.payment_id").alias("original_id"), "customer_id", "currency", "amount_paid", "payment_date",
+        apart.alias("days_apart"), F.col("transaction_id").eqNullSafe(F.col("before.transaction_id")).alias("same_transaction"),
+    )

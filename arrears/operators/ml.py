@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrears.operators.ingest import Stage
+from arrears.operators.ranking import with_ranks
 from arrears.operators.reconcile import Reconciled
 from arrears.operators.settlement import as_of_col
 
@@ -83,3 +85,18 @@ def save_model(model: PipelineModel, scored: DataFrame, folder: str) -> float |
     report = scored.agg(F.count("*").alias("n_customers"), F.count_if("label").alias("n_delinquent"), F.lit(area).cast("double").alias("auc"))
     report.write.json(f"{folder}/report")
     return area
+
+
+def score_groups(scored: DataFrame, area: float | None, stage: Stage, groups: int = 10) -> DataFrame:
+    """Scored customers in groups of equal size, from the highest probability to the lowest.
+
+    Sizes differ by one at most, larger groups first.  Each row has the group's
+    customers, how many of them became delinquent, and the area under the curve of all.
+    """
+    ranked = with_ranks(scored, [F.desc("probability"), F.asc("customer_id")], stage)
+    size, larger = divmod(scored.count(), groups)
+    rank, in_larger = F.col("rank"), larger * (size + 1)
+    group = F.when(rank < in_larger, F.floor(rank / (size + 1))).otherwise(larger + F.floor((rank - in_larger) / max(size, 1)))
+    return ranked.groupBy((group + 1).cast("int").alias("group_no")).agg(
+        F.count("*").alias("n_customers"), F.count_if("label").alias("n_delinquent"), F.avg("probability").alias("mean_probability")
+    ).withColumn("auc", F.lit(area).cast("double"))

@@ -21,6 +21,7 @@ from arrears.operators import accepted as A
 from arrears.operators import analytics as AN
 from arrears.operators import checks as C
 from arrears.operators import collections as CO
+from arrears.operators import drivers as D
 from arrears.operators import governance as G
 from arrears.operators import history as H
 from arrears.operators import ml as ML
@@ -28,9 +29,11 @@ from arrears.operators import quality as Q
 from arrears.operators import release as RE
 from arrears.operators.ingest import Ingested, ingest
 from arrears.operators.reconcile import Reconciled
+from arrears.operators.record_history import HISTORY_COLUMNS, RecordHistory
 from arrears.operators.rules import CUSTOMER_COLUMNS
 from arrears.operators.versions import VersionStore, merge_versions
 from arrears.plans import pipeline as P
+from arrears.plans.erasure import erase_from_run
 from arrears.plans.history import HistoryTable
 from arrears.plans.storage import ParquetStage, materialize, new_run_folder
 from arrears.session import apply_runtime_conf
@@ -127,6 +130,21 @@ def _merge_versions(spark: SparkSession, root: str, dataset: str, store: str | N
     return merge_versions(versions, ingested(spark, root).parsed(dataset), load_feeds(spark, root).feed_files)
 
 
+def record_history(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Every version of every record with its period of validity.
+
+    The folder ``store`` keeps the history between runs, and only files that it
+    doesn't have yet are added; a new folder by default.
+    """
+    store = store or new_run_folder(spark, "record-history")
+    frames = []
+    for dataset in ("transactions", "payments"):
+        history = RecordHistory(spark, f"{store}/{dataset}", dataset)
+        history.apply(ingested(spark, root).parsed(dataset), load_feeds(spark, root).feed_files.filter(F.col("dataset") == dataset))
+        frames.append(history.read().select(F.lit(dataset).alias("dataset"), *HISTORY_COLUMNS))
+    return frames[0].unionByName(frames[1])
+
+
 # -- per-record checks ----------------------------------------------------------------
 
 
@@ -417,6 +435,15 @@ def predict_delinquency(spark: SparkSession, root: str) -> DataFrame:
     return scored
 
 
+def backtest_delinquency_model(spark: SparkSession, root: str, trained_at: dt.date = dt.date(2023, 12, 31), tested_at: dt.date = dt.date(2024, 6, 30)) -> DataFrame:
+    """The model of one half-year on the customers of a later one, in ten groups by score; the model is saved with its report."""
+    stage = ingested(spark, root).stage
+    model = ML.train_model(stage(delinquency_features(spark, root, trained_at), "earlier-features"))
+    scored = stage(ML.score(model, delinquency_features(spark, root, tested_at)), "scored-customers")
+    area = ML.save_model(model, scored, new_run_folder(spark, "backtested-model"))
+    return ML.score_groups(scored, area, stage)
+
+
 # -- the whole run, publishing, export ----------------------------------------------------------
 
 
@@ -497,6 +524,31 @@ def match_orphan_payments(spark: SparkSession, root: str, as_of: dt.date | str =
     return CO.match_orphan_payments(ingested(spark, root).typed_payments, reconciled(spark, root, as_of).settled, as_of)
 
 
+def time_to_pay(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    return CO.time_to_pay(reconciled(spark, root, as_of).settled, as_of)
+
+
+def double_payments(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    return CO.double_payments(ingested(spark, root).payments, days)
+
+
+def delinquency_drivers(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    r = reconciled(spark, root, as_of)
+    return D.delinquency_drivers(r.settled, r.running, ingested(spark, root).transactions)
+
+
+def erase_customers(spark: SparkSession, root: str, customer_ids: list[str] | None = None, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Run the whole job, erase the customers from all its tables, and return the raw records left.
+
+    By default the customer with the most transactions is erased.
+    """
+    if customer_ids is None:
+        customer_ids = [r["customer_id"] for r in top_customers(spark, root, 1).collect()]
+    folder = new_run_folder(spark, "erasable-run")
+    P.run_on(ingested(spark, root), folder, as_of, database="erasure")
+    return erase_from_run(spark, folder, customer_ids, as_of, database="erasure").select("dataset", "source_file", "record_no", "raw_json")
+
+
 def anonymized_release(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, k: int = 5) -> DataFrame:
     """Transactions in groups of at least ``k`` customers, written to a folder of their own."""
     release = RE.anonymized_release(reconciled(spark, root, as_of).settled, k, ingested(spark, root).stage)

@@ -53,3 +53,9 @@ class ParquetStage:
 
     def __call__(self, df: DataFrame, name: str) -> DataFrame:
         return materialize(df, self.spark, f"{self.folder}/{name}-{uuid.uuid4().hex[:8]}")
+
+
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all its files; only for folders that the calling function made itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
