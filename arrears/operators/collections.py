@@ -92,3 +92,28 @@ def double_payments(payments: DataFrame, days: int = 7) -> DataFrame:
         "payment_id", F.col("before.payment_id").alias("original_id"), "customer_id", "currency", "amount_paid", "payment_date",
         apart.alias("days_apart"), F.col("transaction_id").eqNullSafe(F.col("before.transaction_id")).alias("same_transaction"),
     )
+
+
+def received_money(typed_payments: DataFrame, settled: DataFrame, running: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Where the money of all payment records went, per currency.
+
+    A payment is rejected, failed, processing, later than ``as_of`` or for a
+    transaction that isn't collected; the money of all others was applied to a
+    debt or paid in excess of it.  The amounts add up to all payments' amounts.
+    """
+    paid = typed_payments.filter("amount_paid > 0").select("payment_id", "transaction_id", "currency", "currency_inherited", "amount_paid", "payment_date", "status", (F.size("reasons") > 0).alias("rejected"))
+    collectible = settled.select("transaction_id", F.lit(True).alias("collectible"))
+    applied = running.select("payment_id", "applied")
+    # Rejected payments name no payment that was applied.
+    taken = paid.filter("not rejected").join(collectible, "transaction_id", "left").join(applied, "payment_id", "left")
+    state = (
+        F.when(F.col("status") != "completed", F.col("status")).when(F.col("payment_date") > as_of_col(as_of), "later").when(F.col("collectible").isNull(), "not_collectible")
+    )
+    used = F.coalesce("applied", F.lit(0)).cast(MONEY)
+    parts = F.when(state.isNotNull(), F.array(F.struct(state.alias("state"), F.col("amount_paid").alias("amount")))).otherwise(
+        F.array(F.struct(F.lit("applied").alias("state"), used.alias("amount")), F.struct(F.lit("excess").alias("state"), (F.col("amount_paid") - used).cast(MONEY).alias("amount")))
+    )
+    rows = taken.select("currency", F.inline(parts)).unionByName(
+        paid.filter("rejected").select(F.when(~F.col("currency_inherited"), F.col("currency")).alias("currency"), F.lit("rejected").alias("state"), F.col("amount_paid").alias("amount"))
+    )
+    return rows.filter("amount > 0").groupBy("currency", "state").agg(F.count("*").alias("n_payments"), F.sum("amount").cast(MONEY).alias("amount"))

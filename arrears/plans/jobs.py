@@ -19,12 +19,15 @@ from pyspark.sql import functions as F
 from arrears.config import DEFAULT_AS_OF
 from arrears.operators import accepted as A
 from arrears.operators import analytics as AN
+from arrears.operators import breaks as B
 from arrears.operators import checks as C
 from arrears.operators import collections as CO
 from arrears.operators import drivers as D
 from arrears.operators import governance as G
 from arrears.operators import history as H
+from arrears.operators import lump_payments as LP
 from arrears.operators import ml as ML
+from arrears.operators import private_release as PR
 from arrears.operators import quality as Q
 from arrears.operators import release as RE
 from arrears.operators.ingest import Ingested, ingest
@@ -35,6 +38,8 @@ from arrears.operators.versions import VersionStore, merge_versions
 from arrears.plans import pipeline as P
 from arrears.plans.erasure import erase_from_run
 from arrears.plans.history import HistoryTable
+from arrears.plans.protection import protected_run as run_protected
+from arrears.plans.protection import write_role_tables
 from arrears.plans.storage import ParquetStage, materialize, new_run_folder
 from arrears.session import apply_runtime_conf
 from arrears.sources.arrays import feeds_of, load_array_files, rejected_files
@@ -88,6 +93,11 @@ def token_secret(spark: SparkSession) -> str:
     return _configured(spark, "arrears.tokenSecret", "ARREARS_TOKEN_SECRET")
 
 
+def encryption_key(spark: SparkSession) -> bytes:
+    """The key that restricted columns are encrypted with; the setting holds it in hexadecimal."""
+    return bytes.fromhex(_configured(spark, "arrears.encryptionKey", "ARREARS_ENCRYPTION_KEY"))
+
+
 # -- ingest -------------------------------------------------------------------------
 
 
@@ -481,10 +491,10 @@ def role_view(spark: SparkSession, root: str, role: str = "analyst", secret: str
 
 
 def publish_role_views(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
-    """One SQL view per dataset and role of the policy, and what each lets its role see."""
+    """One SQL table per dataset and role of the policy, and what each lets its role see."""
     i, policy = ingested(spark, root), load_access_policy(spark, root)
     accepted = {"transactions": i.transactions, "payments": i.payments}
-    return G.publish_role_views(accepted, policy, secret or token_secret(spark))
+    return write_role_tables(accepted, policy, secret or token_secret(spark), new_run_folder(spark, "role-views"))
 
 
 def pseudonymize_ids(spark: SparkSession, root: str, secret: str | None = None) -> DataFrame:
@@ -498,8 +508,13 @@ def mask_payments(spark: SparkSession, root: str) -> DataFrame:
 
 def encrypt_columns(spark: SparkSession, root: str, key: bytes | None = None) -> DataFrame:
     """Ciphers under the 32-byte ``key``, by default the session's (hexadecimal) encryption key."""
-    key = key or bytes.fromhex(_configured(spark, "arrears.encryptionKey", "ARREARS_ENCRYPTION_KEY"))
-    return G.encrypt_columns(ingested(spark, root).payments, key)
+    return G.encrypt_columns(ingested(spark, root).payments, key or encryption_key(spark))
+
+
+def protected_run(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, secret: str | None = None, key: bytes | None = None) -> DataFrame:
+    """The whole job with protected tables; reports how each sensitive column is hidden."""
+    out = new_run_folder(spark, "protected-run")
+    return run_protected(spark, load_feeds(spark, root), load_access_policy(spark, root), out, secret or token_secret(spark), key or encryption_key(spark), as_of)
 
 
 # -- added results ---------------------------------------------------------------------------
@@ -532,6 +547,32 @@ def double_payments(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     return CO.double_payments(ingested(spark, root).payments, days)
 
 
+def lump_payments(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """For lost payments that no single debt explains, the several debts they settle together."""
+    matches = ingested(spark, root).stage(match_orphan_payments(spark, root, as_of), "orphan-matches")
+    return LP.lump_payments(matches, reconciled(spark, root, as_of).settled)
+
+
+def received_money(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    r = reconciled(spark, root, as_of)
+    return CO.received_money(ingested(spark, root).typed_payments, r.settled, r.running, as_of)
+
+
+def collection_breaks(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, min_days: int = 28) -> DataFrame:
+    return B.collection_breaks(ingested(spark, root).payments, as_of, min_days)
+
+
+def private_rates(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF, epsilon: float = 1.0, releases: str | None = None) -> DataFrame:
+    """Noisy delinquency rates per channel and category.
+
+    Each call is a release of its own and spends ``epsilon`` again.  The folder
+    ``releases`` keeps all of them with the budget that they spent; a new folder by default.
+    """
+    r = reconciled(spark, root, as_of)
+    folder = f"{releases or new_run_folder(spark, 'private-rates')}/release={dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}"
+    return materialize(PR.private_rates(r.settled, r.customers, epsilon).coalesce(1), spark, folder)
+
+
 def delinquency_drivers(spark: SparkSession, root: str, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
     r = reconciled(spark, root, as_of)
     return D.delinquency_drivers(r.settled, r.running, ingested(spark, root).transactions)
