@@ -4,8 +4,12 @@ Each document is measured against rules of its own: length, repeated phrases,
 symbols, repeated lines and word length.  Failures are added up by host, and
 each host's failure rate is shrunk towards the rate of all hosts with a beta
 prior fitted to the hosts themselves, so that a host with three documents is
-not condemned by two bad ones.  A document goes when it fails a rule itself, or
-when its host fails so often that what passes there passed by luck.
+not condemned by two bad ones.
+
+The host then decides how much a document may repeat and how many symbols it may
+hold.  Where documents fail twice as often as elsewhere, half as much is allowed;
+a host that is no worse than most changes nothing.  What comes from a host that
+nearly always fails passed by luck and goes too.
 
 Words are runs of characters other than ASCII white space.  A null text has no
 words and fails.  Documents without a host share one host, the null host.
@@ -16,7 +20,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arrears.llm.common import by_number, documents, numbered, per_row, staged, without
@@ -78,19 +82,24 @@ def measure_documents(docs: DataFrame, host_column: str = "source") -> DataFrame
     return columns.mapInArrow(per_row(measure, arrow), schema).withColumn("host", F.col("host").cast("string"))
 
 
+def exceeds(allowed: Column) -> Column:
+    """Whether a document repeats itself or holds symbols beyond the ``allowed`` share (0 to 1) of the limits."""
+    return (
+        (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * allowed * F.col("n_words"))
+        | (F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * allowed * F.col("n_words"))
+        | (F.col("n_dup_lines") > MAX_REPEATED_LINES * allowed * F.col("n_lines"))
+    )
+
+
 def with_failures(measures: DataFrame) -> DataFrame:
     """The measures with ``base_failed`` (length, repetition) and ``failed`` (any rule)."""
     base = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    other = (
-        (F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * F.col("n_words"))
-        | (F.col("n_dup_lines") > MAX_REPEATED_LINES * F.col("n_lines"))
-        | ~F.col("word_chars").between(WORD_LENGTH[0] * F.col("n_words"), WORD_LENGTH[1] * F.col("n_words"))
-    )
-    return measures.withColumns({"base_failed": base, "failed": base | other})
+    unlike_text = ~F.col("word_chars").between(WORD_LENGTH[0] * F.col("n_words"), WORD_LENGTH[1] * F.col("n_words"))
+    return measures.withColumns({"base_failed": base, "failed": base | exceeds(F.lit(1.0)) | unlike_text})
 
 
 def host_rates(judged: DataFrame) -> DataFrame:
-    """Each host's failure rate, shrunk by a beta prior with the hosts' own mean and spread.
+    """Each host's failure rate, shrunk by a beta prior with the hosts' own mean and spread, and that mean.
 
     The prior is fitted by moments: the spread between hosts beyond what chance
     gives sets how many documents the prior counts for.  Hosts that differ no
@@ -100,7 +109,7 @@ def host_rates(judged: DataFrame) -> DataFrame:
     hosts = staged(hosts, "host-failures")
     total = hosts.agg(F.count("*").alias("hosts"), F.sum("n").alias("n"), F.sum("k").alias("k"), F.sum(F.col("k") * F.col("k") / F.col("n")).alias("kk"), F.sum(F.col("n") * F.col("n")).alias("nn")).first()
     if not total["n"]:
-        return hosts.withColumn("rate", F.lit(0.0))
+        return hosts.withColumns({"rate": F.lit(0.0), "common_rate": F.lit(0.0)})
     mean = total["k"] / total["n"]
     within = mean * (1 - mean)
     # Weighted between-host sum of squares against its expectation.
@@ -109,15 +118,17 @@ def host_rates(judged: DataFrame) -> DataFrame:
     spread = (between - (total["hosts"] - 1) * within) / freedom if freedom > 0 else 0.0
     strength = within / spread - 1 if spread > 0 else 1e9
     strength = min(max(strength, 1.0), 1e9)
-    return hosts.withColumn("rate", (F.col("k") + F.lit(mean * strength)) / (F.col("n") + F.lit(strength)))
+    return hosts.withColumns({"rate": (F.col("k") + F.lit(mean * strength)) / (F.col("n") + F.lit(strength)), "common_rate": F.lit(mean)})
 
 
 def judge(docs: DataFrame, host_column: str = "source") -> DataFrame:
     """Every document's measures, its failures, its host's rate and whether it is kept."""
     judged = staged(with_failures(measure_documents(docs, host_column)), "quality")
-    hosts = staged(host_rates(judged).select(F.col("host").alias("_host"), F.col("rate").alias("host_rate")), "host-rates")
+    # Without any failure there is nothing to be strict about.
+    allowed = F.least(F.lit(1.0), F.coalesce(F.try_divide("common_rate", "rate"), F.lit(1.0)))
+    hosts = staged(host_rates(judged).select(F.col("host").alias("_host"), F.col("rate").alias("host_rate"), allowed.alias("allowed")), "host-rates")
     joined = judged.join(hosts, judged["host"].eqNullSafe(hosts["_host"])).drop("_host")
-    return joined.withColumn("kept", ~F.col("failed") & (F.col("host_rate") < MAX_HOST_RATE))
+    return joined.withColumn("kept", ~F.col("failed") & ~exceeds(F.col("allowed")) & (F.col("host_rate") < MAX_HOST_RATE)).drop("allowed")
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:

@@ -40,6 +40,37 @@ def test_documents_and_hosts(spark):
     assert left.columns == docs.columns and left.count() == 403
 
 
+def verdicts(rows: list[tuple[int, str, str]]) -> dict[int, bool]:
+    """The verdicts of a plain version, where all documents of ``rows`` have 60 words or fail for length."""
+    measured = [(i, host, *quality.measure(i, text.encode(), None)[1:7]) for i, text, host in rows]
+
+    def beyond(m: tuple, share: float) -> bool:
+        _, _, n, _, symbols, lines, repeated_lines, repeats = m
+        return repeats > 0.5 * share * n or symbols > 0.1 * share * n or repeated_lines > 0.5 * share * lines
+
+    failed = {m[0]: m[2] < 50 or beyond(m, 1.0) for m in measured}
+    hosts = {h: [failed[m[0]] for m in measured if m[1] == h] for h in {m[1] for m in measured}}
+    n, mean = len(rows), sum(failed.values()) / len(rows)
+    chance = mean * (1 - mean)
+    between = sum(len(f) * (sum(f) / len(f) - mean) ** 2 for f in hosts.values())
+    spread = (between - (len(hosts) - 1) * chance) / (n - sum(len(f) ** 2 for f in hosts.values()) / n)
+    strength = max(chance / spread - 1, 1.0)
+    rates = {h: (sum(f) + mean * strength) / (len(f) + strength) for h, f in hosts.items()}
+    return {m[0]: not failed[m[0]] and not beyond(m, min(1.0, mean / rates[m[1]])) and rates[m[1]] < 0.9 for m in measured}
+
+
+def test_worse_hosts_are_held_to_stricter_limits(spark):
+    symbols = [GOOD + " #" * k for k in range(7)]
+    lines = "\n".join([GOOD[i * 40 : i * 40 + 40] for i in range(9)] + [GOOD[:40]] * 4)
+    texts = {"good": [GOOD] * 40, "mixed": [GOOD] * 30 + ["junk"] * 10, "poor": [GOOD] * 12 + ["junk"] * 28}
+    rows = [(text, host) for host, own in texts.items() for text in own + symbols + [lines]]
+    rows = [(i, *row) for i, row in enumerate(rows)]
+    found = {r["doc_id"]: r["kept"] for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found == verdicts(rows)
+    kept = {host: sum(found[i] for i, text, h in rows if h == host and text in symbols[1:]) for host in texts}
+    assert kept["good"] == 6 > kept["mixed"] >= kept["poor"] > 0
+
+
 def test_no_documents(spark):
     assert quality.judge(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
 
