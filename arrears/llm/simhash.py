@@ -37,6 +37,8 @@ BITS = 64
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 HASH_SEED = 42
+#: From here on numbers stand for documents without an ID.
+UNNAMED = 2**62
 #: Cost of filing a fingerprint under one value, as a multiple of comparing two fingerprints.
 FILING_COST = 50
 #: Members of one meeting place that are compared with each other directly.
@@ -274,18 +276,21 @@ def near_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, compa
 def near_duplicate_groups(docs: DataFrame, width: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Each document's fingerprint and component: doc_id, fingerprint (long), component_id.
 
-    A component holds all documents that links reach; its ID is the smallest
-    document ID in it.  Documents without an ID come back with their own
-    fingerprint's component.
+    A component holds all documents that links reach, also through documents
+    without an ID; its ID is the smallest document ID in it, or null if none has
+    one.  Document IDs lie below 2^62.
     """
     prints = staged(fingerprints(docs, width), "fingerprints")
-    # Each distinct fingerprint stands for its documents under the smallest of their IDs.
-    nodes = staged(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "distinct-fingerprints")
+    # Each distinct fingerprint stands for its documents under the smallest of their IDs, or one beyond all IDs.
+    distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    node = F.coalesce("doc_id", F.lit(UNNAMED) + F.monotonically_increasing_id())
+    nodes = staged(distinct.select("fingerprint", node.alias("node")), "distinct-fingerprints")
     links = near_fingerprints(nodes, max_distance)
     left, right = (nodes.select(F.col("fingerprint").alias(end), F.col("node").alias(f"{end}_node")) for end in "ab")
     edges = links.join(left, "a").join(right, "b").select("a_node", "b_node")
     components = connected_components(edges)
-    named = nodes.join(components, "node", "left").select(F.col("fingerprint"), F.coalesce("component", "node").alias("component_id"))
+    component = F.coalesce("component", "node")
+    named = nodes.join(components, "node", "left").select("fingerprint", F.when(component < UNNAMED, component).alias("component_id"))
     return prints.join(staged(named, "fingerprint-components"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 

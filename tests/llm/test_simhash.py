@@ -86,3 +86,11 @@ def test_documents(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns and {r["doc_id"] for r in kept.collect()} == {3, 1, 4}
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_documents_without_id_link_others(spark, monkeypatch):
+    # Made-up fingerprints: 1 and 2 are eight bits apart, and only the unnamed document lies between them.
+    prints = spark.createDataFrame([(1, 0), (None, 0b1111), (2, 0b11111111), (None, -1)], "doc_id long, fingerprint long")
+    monkeypatch.setattr(simhash, "fingerprints", lambda docs, width: prints)
+    found = {(r["doc_id"], r["fingerprint"]): r["component_id"] for r in simhash.near_duplicate_groups(prints).collect()}
+    assert found == {(1, 0): 1, (None, 0b1111): 1, (2, 0b11111111): 1, (None, -1): None}
