@@ -159,6 +159,14 @@ def join_pieces(bpe: ByteBpe, pieces: list[tuple[int, list[int]]]) -> list[int]:
     return ids
 
 
+def encode_text(bpe: ByteBpe, text: str) -> list[int]:
+    """The IDs of a text of any length in one task, long ones by way of their pieces."""
+    if len(text) <= PIECE_CHARS:
+        return bpe.encode(text).tolist()
+    pieces = cut_text(text, bpe.special)
+    return join_pieces(bpe, [(run, bpe.encode_run(part) if run else bpe.encode(part.decode()).tolist()) for run, part in pieces])
+
+
 def _lists(ids: list[np.ndarray | list[int]]) -> pa.Array:
     """An Arrow column of ID lists."""
     ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)

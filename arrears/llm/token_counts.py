@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from arrears.llm.bpe import ByteBpe, load, vocabulary_path
+from arrears.llm.bpe import ByteBpe, encode_text, load, vocabulary_path
 from arrears.llm.common import as_bytes, documents, portions
 
 
@@ -59,7 +59,7 @@ def count_section_tokens(docs: DataFrame, vocabulary: str | None = None) -> Data
             for raw in as_bytes(batch.column(1)):
                 text = raw.decode("utf-8", "replace")
                 at = section_starts(text)
-                ids = bpe.encode(text).tolist()
+                ids = encode_text(bpe, text)
                 section = attribute_tokens(*token_spans(bpe, text.encode(), ids), at) if ids else np.zeros(0, np.int64)
                 counts.append(np.bincount(section, minlength=len(at)))
                 starts.append(at)

@@ -19,6 +19,15 @@ def test_sections_add_up(spark):
     assert token_counts.count_section_tokens(docs.limit(0)).count() == 0
 
 
+def test_very_long_stretches(spark):
+    """A million spaces, and the same sections whether a text is encoded in pieces or at once."""
+    docs = spark.createDataFrame([(1, "a" + " " * 1_000_000 + "b\nc")], "doc_id long, text string")
+    assert [r["n_chars"] for r in token_counts.count_section_tokens(docs).collect()] == [1_000_003, 1]
+    vocabulary = bpe.load(bpe.vocabulary_path())
+    text = ("word, 12\n  é" * 300 + "x" * 200 + " " * 90) * 12
+    assert bpe.encode_text(vocabulary, text) == vocabulary.encode(text).tolist()
+
+
 def test_crossing_tokens_go_to_the_largest_share():
     # Sections 0-3, 4-5, 6-9; tokens: 0-1 | 2-4 | 5-8 | 9-9, and one over three sections.
     first, last, starts = np.array([0, 2, 5, 9]), np.array([1, 4, 8, 9]), np.array([0, 4, 6])
