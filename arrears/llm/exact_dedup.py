@@ -36,6 +36,7 @@ COMBINE_KEYS = 500_000
 INDEX_SCHEMA = "shard int, shards int, marks binary, owners binary, digests binary, keep_ids binary, sizes binary"
 CHANGE_SCHEMA = "shard int, digest binary, keep_id long, size long"
 NO_ID = -(2**63)
+DIGEST_BYTES = 32
 
 
 class CuckooShard:
@@ -183,42 +184,58 @@ def _stored(key: tuple, shards: int, shard: CuckooShard) -> pd.DataFrame:
     return pd.DataFrame([(key[0], shards, *shard.to_row())], columns=names)
 
 
+def _changed(index: DataFrame, changes: DataFrame, shards: int) -> DataFrame:
+    """The index after ``changes``: digests with size 0 are deleted, then all others are added."""
+
+    def change(key: tuple, new: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
+        shard = _load(stored, len(new))
+        for digest in new["digest"][new["size"] == 0]:
+            shard.delete(bytes(digest))
+        for digest, keep_id, size in zip(new["digest"], new["keep_id"], new["size"]):
+            if size:
+                shard.add(bytes(digest), int(keep_id), int(size))
+        return _stored(key, shards, shard)
+
+    return changes.groupBy("shard").cogroup(index.groupBy("shard")).applyInPandas(change, INDEX_SCHEMA)
+
+
 def build_index(digests: DataFrame) -> DataFrame:
     """An index of all ``digests`` (doc_id, digest), one row per shard."""
     shards = max(1, -(-digests.count() // SHARD_KEYS))
     empty = digests.sparkSession.createDataFrame([], INDEX_SCHEMA)
-    return add_digests(empty, digests, shards)
+    return _changed(empty, _changes(digests, shards), shards)
 
 
-def add_digests(index: DataFrame, digests: DataFrame, shards: int | None = None) -> DataFrame:
-    """The index with more documents' digests added."""
-    shards = shards or index.first()["shards"]
+def _changes(digests: DataFrame, shards: int) -> DataFrame:
+    return digests.select("doc_id", "digest").mapInArrow(_combined(shards), CHANGE_SCHEMA)
 
-    def add(key: tuple, new: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        shard = _load(stored, len(new))
-        for digest, keep_id, size in zip(new["digest"], new["keep_id"], new["size"]):
-            shard.add(bytes(digest), int(keep_id), int(size))
-        return _stored(key, shards, shard)
 
-    changes = digests.select("doc_id", "digest").mapInArrow(_combined(shards), CHANGE_SCHEMA)
-    return changes.groupBy("shard").cogroup(index.groupBy("shard")).applyInPandas(add, INDEX_SCHEMA)
+def add_digests(index: DataFrame, digests: DataFrame) -> DataFrame:
+    """The index with more documents' digests added; its keys are dealt anew when the shards would get too large."""
+    size = index.agg(F.max("shards").alias("shards"), F.sum(F.length("digests") / DIGEST_BYTES).alias("keys")).first()
+    if size["shards"] is None:
+        return build_index(digests)
+    shards, needed = size["shards"], -(-(int(size["keys"]) + digests.count()) // SHARD_KEYS)
+    if needed <= 2 * shards:
+        return _changed(index, _changes(digests, shards), shards)
+    place = F.conv(F.hex(F.substring("digest", 9, 4)), 16, 10).cast("long") % needed
+    stored = index_entries(index).select(place.cast("int").alias("shard"), "digest", F.coalesce("keep_id", F.lit(NO_ID)), F.col("group_size"))
+    return _changed(index.limit(0), _changes(digests, needed).union(stored), needed)
 
 
-def delete_digests(index: DataFrame, digests: DataFrame) -> DataFrame:
-    """The index without the given digests; those it does not hold are ignored."""
+def delete_digests(index: DataFrame, deleted: DataFrame, live: DataFrame) -> DataFrame:
+    """The index after documents were deleted.
+
+    ``deleted`` and ``live`` hold the digests (doc_id, digest) of the deleted
+    documents and of those that remain.  A text stays in the index as long as any
+    document has it, under the largest ID that is left.
+    """
     first = index.first()
     if first is None:
         return index
-    shards = first["shards"]
-
-    def delete(key: tuple, gone: pd.DataFrame, stored: pd.DataFrame) -> pd.DataFrame:
-        shard = _load(stored, 0)
-        for digest in gone["digest"]:
-            shard.delete(bytes(digest))
-        return _stored(key, shards, shard)
-
-    changes = digests.select("doc_id", "digest").mapInArrow(_combined(shards), CHANGE_SCHEMA)
-    return changes.groupBy("shard").cogroup(index.groupBy("shard")).applyInPandas(delete, INDEX_SCHEMA)
+    gone = _changes(deleted, first["shards"]).withColumn("size", F.lit(0).cast("long"))
+    left = live.join(deleted.select("digest").distinct(), "digest", "left_semi")
+    return _changed(index, gone.union(_changes(left, first["shards"])), first["shards"])
 
 
 def index_entries(index: DataFrame) -> DataFrame:

@@ -1,6 +1,10 @@
 import hashlib
+import random
+
+from pyspark.sql import DataFrame
 
 from arrears.llm import exact_dedup as dedup
+from arrears.llm.common import staged
 
 
 def digest(i: int) -> bytes:
@@ -49,16 +53,26 @@ def test_groups_of_equal_texts(spark):
     assert {r["doc_id"] for r in kept.collect()} == {5, 4, 6, 7, 8, None}
 
 
-def test_index_changes(spark):
-    digests = dedup.text_digests(spark.createDataFrame([(i, f"text {i % 50}") for i in range(100)], "doc_id long, text string"))
-    index = dedup.build_index(digests)
-    assert dedup.index_entries(index).count() == 50
-    some = digests.where("doc_id < 10")
-    index = dedup.delete_digests(index, some)
-    assert dedup.index_entries(index).count() == 40
-    index = dedup.add_digests(index, some)
-    entries = dedup.index_entries(index)
-    assert entries.count() == 50 and entries.agg({"group_size": "sum"}).first()[0] == 90
+def test_index_changes_equal_a_plain_count(spark, monkeypatch):
+    monkeypatch.setattr(dedup, "SHARD_KEYS", 16)  # so that the index has to grow
+    rng = random.Random(4)
+    live: dict[int, str] = {}
+    index = dedup.build_index(dedup.text_digests(spark.createDataFrame([], "doc_id long, text string")))
+
+    def digests(ids) -> DataFrame:
+        return dedup.text_digests(spark.createDataFrame([(i, texts[i]) for i in ids], "doc_id long, text string"))
+
+    texts = {i: f"text {rng.randrange(60)}" for i in range(300)}
+    for step in range(5):
+        added = [i for i in range(step * 50, step * 50 + 50)]
+        index = staged(dedup.add_digests(index, digests(added)), "index")
+        live |= {i: texts[i] for i in added}
+        deleted = rng.sample(sorted(live), 30)
+        live = {i: t for i, t in live.items() if i not in deleted}
+        index = staged(dedup.delete_digests(index, digests(deleted), digests(live)), "index")
+        want = {hashlib.sha256(t.encode()).digest(): (max(i for i in live if live[i] == t), list(live.values()).count(t)) for t in live.values()}
+        assert {bytes(r["digest"]): (r["keep_id"], r["group_size"]) for r in dedup.index_entries(index).collect()} == want
+    assert index.first()["shards"] > 1
 
 
 def test_no_documents(spark):
