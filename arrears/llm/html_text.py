@@ -18,7 +18,8 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from bisect import bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -46,6 +47,18 @@ INLINE = set("a abbr b bdi bdo cite code data del dfn em font i img ins kbd labe
 #: Elements without an end tag.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
+#: Elements that a start tag ends, if they are open inside the nearest of the named ancestors.
+LIST_PLACES = ("ul", "ol", "menu", "dl", "table", "td", "th", "section", "article", "aside", "main", "nav", "header", "footer", "blockquote", "form", "fieldset", "figure", "details")
+ROW_GROUPS = ("thead", "tbody", "tfoot")
+ENDS = {
+    "li": (("li",), LIST_PLACES),
+    **dict.fromkeys(("dt", "dd"), (("dt", "dd"), LIST_PLACES)),
+    **dict.fromkeys(("td", "th"), (("td", "th", "caption"), ("table",))),
+    "tr": (("tr", "td", "th", "caption"), ("table",)),
+    **dict.fromkeys(ROW_GROUPS, ((*ROW_GROUPS, "tr", "caption", "colgroup"), ("table",))),
+    **dict.fromkeys(("option", "optgroup"), (("option",), ("datalist",))),
+}
+
 #: Cost of a tag that labelled pages show in main text only: a thousand of them don't outweigh one word.
 LEAST_TAG_COST = 0.001
 #: Weight of a tag that no labelled page has.
@@ -66,10 +79,11 @@ Piece = tuple[str, str, str]
 
 
 class Hint:
-    """An element that is named like a place beside the main text, and what it holds."""
+    """An element that is named like a place beside the main text, the one around it, and what it holds."""
 
-    def __init__(self, parts: set[str]) -> None:
+    def __init__(self, parts: set[str], around: Hint | None) -> None:
         self.parts = parts
+        self.around = around
         self.words = self.linked = 0
         self.headed = False
 
@@ -92,21 +106,66 @@ def _place(name: str, attributes: str) -> tuple[str, set[str]]:
     return "main" if name == "main" or parts & MAIN_NAMES and not hint and name not in INLINE else "", hint
 
 
-def _scan(page: str) -> tuple[list[Piece], list[tuple[Hint, ...]], int]:
-    """The pieces of a page without regard to hints, the hints that each stands under, and the words they are compared with."""
+class OpenElements:
+    """The elements that are open at a place of the page, innermost last.
+
+    Where each name stands is kept beside them, so no tag has to search them all.
+    """
+
+    def __init__(self) -> None:
+        self.elements: list[tuple[str, str, Hint | None]] = []  # name, and place and hint, which inner elements inherit
+        self.at: dict[str, list[int]] = defaultdict(list)
+        self.places: Counter[str] = Counter()
+
+    def innermost(self) -> tuple[str, str, Hint | None]:
+        return self.elements[-1] if self.elements else ("", "", None)
+
+    def last(self, names: Iterable[str]) -> int:
+        """Where the innermost element with one of the names stands, or -1."""
+        return max((self.at[name][-1] for name in names if self.at[name]), default=-1)
+
+    def open(self, name: str, place: str, under: Hint | None) -> None:
+        self.at[name].append(len(self.elements))
+        self.places[place] += 1
+        self.elements.append((name, place, under))
+
+    def close(self, first: int) -> None:
+        """Close the element that stands at ``first`` and all inside it."""
+        while len(self.elements) > first:
+            name, place, _ = self.elements.pop()
+            self.at[name].pop()
+            self.places[place] -= 1
+
+    def make_room(self, name: str) -> None:
+        """Close what the start tag of a block ends without an end tag."""
+        if name in ENDS:
+            ended, within = ENDS[name]
+            around = self.last(within)
+            open_ones = [self.at[n][bisect_right(self.at[n], around)] for n in ended if self.at[n] and self.at[n][-1] > around]
+            if open_ones:
+                self.close(min(open_ones))
+        while self.elements and (self.elements[-1][0] in INLINE or self.elements[-1][0] == "p"):
+            self.close(len(self.elements) - 1)
+
+
+def _scan(page: str) -> tuple[list[Piece], list[Hint | None], list[Hint], int]:
+    """The pieces of a page without regard to hints, the hint that each stands under, all hints, and the words they are compared with.
+
+    A hint comes after the one around it.
+    """
     pieces: list[Piece] = []
-    hints: list[tuple[Hint, ...]] = []
-    open_elements: list[tuple[str, str, tuple[Hint, ...]]] = []  # name, and place and hints, which inner elements inherit
+    under_hints: list[Hint | None] = []
+    hints: list[Hint] = []
+    opened = OpenElements()
 
     def add_text(text: str) -> None:
-        name, place, under = open_elements[-1] if open_elements else ("", "", ())
+        name, place, under = opened.innermost()
         pieces.append((place or "plain", "", html.unescape(text)))
-        hints.append(under)
+        under_hints.append(under)
         if under:
             words = len(text.split())
-            for hint in under:
-                hint.words += words
-                hint.linked += words if name == "a" else 0
+            under.words += words
+            under.linked += words if name == "a" else 0
 
     at = 0
     for token in TOKEN.finditer(page):
@@ -116,31 +175,34 @@ def _scan(page: str) -> tuple[list[Piece], list[tuple[Hint, ...]], int]:
         name = (token["name"] or "").lower()
         if not name:
             continue
-        marked = {place for _, place, _ in open_elements} - {"aside", ""}
-        pieces.append((f"<{min(marked)}>" if marked else f"<{name}>", name, ""))
-        hints.append(())
+        marked = next((place for place in ("article", "main") if opened.places[place]), "")
+        pieces.append((f"<{marked or name}>", name, ""))
+        under_hints.append(None)
         if token["end"]:
-            names = [n for n, *_ in open_elements]
-            if name in names:
-                del open_elements[len(names) - 1 - names[::-1].index(name) :]
+            if opened.at[name]:
+                opened.close(opened.at[name][-1])
         elif name not in VOID and not token["attributes"].endswith("/"):
             if name not in INLINE:
-                while open_elements and (open_elements[-1][0] in INLINE or open_elements[-1][0] == "p"):
-                    open_elements.pop()
+                opened.make_room(name)
             own, parts = _place(name, token["attributes"])
-            _, place, under = open_elements[-1] if open_elements else ("", "", ())
-            if own in ("article", "main") or name == "h1":
-                for hint in under:
-                    hint.headed = True
-            if own == "article" and "article" not in (n for n, *_ in open_elements) or name == "main" and not marked:
-                place, under = "", ()  # never part of a menu left open before it, nor of what a wrapper's name says
+            _, place, under = opened.innermost()
+            if under and (own in ("article", "main") or name == "h1"):
+                under.headed = True
+            if own == "article" and not opened.at["article"] or name == "main" and not marked:
+                place, under = "", None  # never part of a menu left open before it, nor of what a wrapper's name says
             if parts:
-                under += (Hint(parts),)
-            open_elements.append((name, "aside" if "aside" in (place, own) else "article" if place == "article" else own or place, under))
+                under = Hint(parts, under)
+                hints.append(under)
+            opened.open(name, "aside" if "aside" in (place, own) else "article" if place == "article" else own or place, under)
     if at < len(page):
         add_text(page[at:])
-    page_words = sum(len(text.split()) for kind, _, text in pieces if kind != "aside") if any(hints) else 0
-    return pieces, hints, page_words
+    for hint in reversed(hints):
+        if hint.around:
+            hint.around.words += hint.words
+            hint.around.linked += hint.linked
+            hint.around.headed |= hint.headed
+    page_words = sum(len(text.split()) for kind, _, text in pieces if kind != "aside") if hints else 0
+    return pieces, under_hints, hints, page_words
 
 
 def read_page(page: str, weights: dict[str, float]) -> list[Piece]:
@@ -153,10 +215,12 @@ def read_page(page: str, weights: dict[str, float]) -> list[Piece]:
     tag itself.  Text under a hint is ``aside`` unless the weights of the
     hint's traits speak for main text.
     """
-    pieces, hints, page_words = _scan(page)
-    asides = {hint for hint in set().union(*hints) if sum(weights.get(trait, 0.0) for trait in hint.traits(page_words)) <= 0}
-    if asides:
-        pieces = [("aside", name, text) if not asides.isdisjoint(under) else (kind, name, text) for (kind, name, text), under in zip(pieces, hints)]
+    pieces, under_hints, hints, page_words = _scan(page)
+    asides: set[Hint | None] = set()
+    for hint in hints:
+        if hint.around in asides or sum(weights.get(trait, 0.0) for trait in hint.traits(page_words)) <= 0:
+            asides.add(hint)
+    pieces = [("aside", name, text) if under in asides else (kind, name, text) for (kind, name, text), under in zip(pieces, under_hints)]
     found = {kind for kind, _, text in pieces if text.strip()}
     beside = {"main", "plain"} if "article" in found else {"plain"} if "main" in found else set()
     return [("beside" if kind in beside else kind, name, text) for kind, name, text in pieces]
@@ -168,13 +232,15 @@ def fit_hints(labelled: Iterable[str]) -> dict[str, float]:
     beside: Counter[str] = Counter()
     for page in labelled:
         before, main, after = re.split(r"{{|}}", page)
-        pieces, hints, page_words = _scan(before + main + after)
+        pieces, under_hints, hints, page_words = _scan(before + main + after)
         first, last = len(_scan(before)[0]), len(_scan(before + main)[0])
         sizes = [len(text.split()) for *_, text in pieces]
-        held: Counter[Hint] = Counter()
-        for under, size in zip(hints[first:last], sizes[first:last]):
-            held.update(dict.fromkeys(under, size))
-        for hint in set().union(*hints):
+        held: Counter[Hint | None] = Counter()
+        for under, size in zip(under_hints[first:last], sizes[first:last]):
+            held[under] += size
+        for hint in reversed(hints):
+            held[hint.around] += held[hint]
+        for hint in hints:
             (holding if 2 * held[hint] > sum(sizes[first:last]) else beside).update(hint.traits(page_words))
     n, m = holding["?"] + 1, beside["?"] + 1
     odds = {trait: math.log((holding[trait] + 0.5) / n) - math.log((beside[trait] + 0.5) / m) for trait in holding | beside}

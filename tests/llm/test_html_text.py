@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from arrears.llm import html_text
@@ -33,6 +35,9 @@ CASES = [
     ('<div class="fixed-header"><p>A b c d.</p><p>E f g h.</p></div>', "A b c d. E f g h."),
     ("<article><h1>A</h1><p>B c d.</p><div class=comments><p>" + "no " * 50 + "</p></div></article>", "A B c d."),
     ("<article>A <svg class=icon /> b <svg><path d='M0'/><text>no</text></svg>c <svg/>d</article>", "A b c d"),
+    ("<article><h1>A</h1><ul><li class=related><a>no no</a><li>Real point<li>Another <b>one</ul><p>End.</article>", "A Real point Another one End."),
+    ("<article><h1>A</h1><table><tr><td class=ad>no<td>b c<tr><td>d e</table><dl><dt class=share>no<dd>f g</dl></article>", "A b c d e f g"),
+    ("<article><h1>A</h1><ul><li>B<ul><li class=related>no no<li>c</ul>d<li>e</ul></article>", "A B c d e"),
     ('<nav><ul><li>left open<main><h1>A</h1><p>B c d.</p></main>', "A B c d."),
 ]
 
@@ -49,3 +54,14 @@ def test_pages(spark):
     assert found[:3] == [(1, "u", "", 0), (2, None, "A B. C", 6), (2, None, "A B. C", 6)]
     assert found[3][1] == "" and found[3][3] == 499_999
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("part", ["<tr class=menu><td>a b", "<div class=menu>a b", "<li>a <b>b", "<div><p>a b", "<div class=x><li>a b", "</td><span>a b"])
+def test_time_grows_with_the_page(part):
+    """Eight times the page takes about eight times the time, however deep it nests."""
+    times = []
+    for copies in (4_000, 32_000):
+        began = time.process_time()
+        html_text.main_text("<table>" + part * copies)
+        times.append(time.process_time() - began)
+    assert times[1] < 20 * max(times[0], 0.02)
