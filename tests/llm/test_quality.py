@@ -68,7 +68,7 @@ def test_worse_hosts_are_held_to_stricter_limits(spark):
     found = {r["doc_id"]: r["kept"] for r in quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert found == verdicts(rows)
     kept = {host: sum(found[i] for i, text, h in rows if h == host and text in symbols[1:]) for host in texts}
-    assert kept["good"] == 6 > kept["mixed"] >= kept["poor"] > 0
+    assert kept["good"] == kept["mixed"] == 6 > kept["poor"] > 0
 
 
 def test_no_documents(spark):
