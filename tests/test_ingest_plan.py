@@ -21,3 +21,19 @@ def test_only_typed_values_are_shuffled(spark, tmp_path, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     moved = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
     assert moved and not any(re.search(r"\b(r|body)#", columns) for columns in moved)
+
+
+def test_records_are_shuffled_once_to_find_their_latest_version(spark, tmp_path, capsys):
+    root = land(spark, str(tmp_path), [tx("a", "t1"), tx("a", "t1", status="completed")], [pay("a", "t1", "p1", "2024-11-20")])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        i = ingest(load_feeds(spark, root), lambda df, name: df.write.parquet(f"{tmp_path}/{name}") or spark.read.parquet(f"{tmp_path}/{name}"))
+        i.parsed_transactions
+        i.stage = lambda df, name: df
+        latest = i.typed_transactions
+        latest.explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(re.findall(r"Exchange\nInput \[\d+\]", capsys.readouterr().out)) == 1
+    assert [(r["status"], r["n_versions"], r["n_rows"]) for r in latest.collect()] == [("completed", 2, 2)]
